@@ -25,16 +25,57 @@ JOIN_COLUMNS = (
 )
 
 
-def link_pairs(speed_limits: DataFrame, incidents: DataFrame) -> DataFrame:
+def hot_links(incidents: DataFrame, share: float = 0.01) -> list[int]:
+    """Links carrying at least ``share`` of all linked incidents.
+
+    At most 1/share links can qualify, so the list has a proven size bound. The total
+    comes from a count and the per-link counts from a partial aggregate of one column.
+    """
+    linked = incidents.where(F.col(LINK).isNotNull()).select(LINK)
+    total = linked.count()
+    if total == 0:
+        return []
+    per_link = linked.groupBy(LINK).agg(F.count(F.lit(1)).alias("n"))
+    return [r[0] for r in per_link.where(F.col("n") >= share * total).select(LINK).collect()]
+
+
+def salted_link_join(objects: DataFrame, events: DataFrame, hot: list[int], buckets: int,
+                     condition=None) -> DataFrame:
+    """Inner join on the link that spreads each hot link over ``buckets`` tasks.
+
+    Incidents of a hot link get a salt from a hash of their row; the objects of a hot
+    link are replicated once per salt. Other links keep salt 0 and join as usual.
+    ``condition`` (optional) is an extra predicate over the two sides.
+    """
+    if not hot or buckets <= 1:
+        cond = objects[LINK] == events[LINK]
+        return objects.join(events, cond if condition is None else cond & condition(objects, events), "inner")
+    is_hot_e = F.col(LINK).isin(hot)
+    salted_events = events.withColumn(
+        "_salt", F.when(is_hot_e, F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(buckets))).otherwise(0))
+    salts = F.when(F.col(LINK).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_objects = objects.withColumn("_salt", F.explode(salts))
+    cond = (salted_objects[LINK] == salted_events[LINK]) & (salted_objects["_salt"] == salted_events["_salt"])
+    if condition is not None:
+        cond = cond & condition(salted_objects, salted_events)
+    return salted_objects.join(salted_events, cond, "inner").drop(salted_objects["_salt"]).drop(salted_events["_salt"])
+
+
+def link_pairs(speed_limits: DataFrame, incidents: DataFrame, hot_share: float = 0.01,
+               buckets: int | None = None) -> DataFrame:
     """Every (speed-limit row, incident row) pair on the same non-NULL link.
 
-    Keeps the seven report columns. The plan is an equi-join on the link; Spark picks
-    broadcast or sort-merge from table statistics, and adaptive execution splits a
-    skewed link across tasks.
+    Keeps the seven report columns. The output is the pairs themselves, so a busy
+    link produces many rows; links with at least ``hot_share`` of the incidents are
+    salted over ``buckets`` tasks (default: the session's parallelism) so no single
+    task joins a whole busy link.
     """
     objects = speed_limits.select("nvdb_id", LINK, "vegkategori", "fartsgrense").where(F.col(LINK).isNotNull())
     events = incidents.select(LINK, "relativ_posisjon", "vegvedlikehold", "year").where(F.col(LINK).isNotNull())
-    return objects.join(events, LINK, "inner").select(*JOIN_COLUMNS)
+    n = buckets or incidents.sparkSession.sparkContext.defaultParallelism
+    joined = salted_link_join(objects, events, hot_links(incidents, hot_share), n)
+    return joined.select("nvdb_id", objects[LINK].alias(LINK), "vegkategori", "fartsgrense",
+                         "relativ_posisjon", "vegvedlikehold", "year")
 
 
 def _named(keys: dict[str, Column] | Sequence[str]) -> dict[str, Column]:

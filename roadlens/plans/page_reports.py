@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import first_element, parse_double, parse_whole_number, property_entry
 from roadlens.operators import pages as P
+from roadlens.operators.links import hot_links, salted_link_join
 from roadlens.schemas import SPEED_LIMIT_COLUMNS, SPEED_LIMIT_PROPERTY
 from roadlens.session import fresh_dir, read_table
 
@@ -232,6 +233,7 @@ def positional_link_join(spark: SparkSession, tables_dir: str, run_id: int = 1)
 
     A range condition on top of an equi-join on the link: Spark joins on the link
     and filters the span inside the join, so no pair outside a link is ever formed.
+    Busy links are salted over several tasks as in ``link_join``.
     """
     objects = P.served_objects(_pages(spark, tables_dir), run_id)
     columns = P.flat_columns(F.col("obj"))
@@ -245,9 +247,10 @@ def positional_link_join(spark: SparkSession, tables_dir: str, run_id: int = 1)
     incidents = (read_table(spark, tables_dir, "incident_store")
                  .select("id", "year", LINK, "relativ_posisjon")
                  .where(F.col(LINK).isNotNull() & F.col("relativ_posisjon").isNotNull()))
-    cond = ((incidents[LINK] == placements[LINK])
-            & (placements["startposisjon"] <= incidents["relativ_posisjon"])
-            & (incidents["relativ_posisjon"] <= placements["sluttposisjon"]))
-    joined = incidents.join(placements, cond, "inner")
+    def covers(objects: DataFrame, events: DataFrame):
+        return (objects["startposisjon"] <= events["relativ_posisjon"]) & (events["relativ_posisjon"] <= objects["sluttposisjon"])
+
+    n = spark.sparkContext.defaultParallelism
+    joined = salted_link_join(placements, incidents, hot_links(incidents), n, condition=covers)
     return joined.select("id", "year", incidents[LINK].alias(LINK), "relativ_posisjon", "nvdb_id",
                          "startposisjon", "sluttposisjon", "fartsgrense")

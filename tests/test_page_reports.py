@@ -166,3 +166,38 @@ def test_run_summary(spark, case):
         rows = [r for r in pages if r["run_id"] == run]
         assert got[run]["attempts"] == len(rows)
         assert got[run]["chains"] == len({r["chain"] for r in rows})
+
+
+def test_positional_link_join(spark, case):
+    import os
+
+    import pyarrow.parquet as pq
+    d, pages = case
+    placements = set()
+    for _, o in B.served_objects(pages, 1):
+        oid = B.big(o.get("id"))
+        speed = B.flat(o)[8]
+        for p in B.get(o, "lokasjon", "stedfestinger") or []:
+            if not isinstance(p, dict):
+                continue
+            link = B.big(p.get("veglenkesekvensid"))
+            start, end = (B.as_text(p.get(k)) for k in ("startposisjon", "sluttposisjon"))
+            try:
+                start, end = float(start), float(end)
+            except (TypeError, ValueError):
+                continue
+            if None not in (oid, link):
+                placements.add((oid, link, start, end, speed))
+    by_link = {}
+    for pl in placements:
+        by_link.setdefault(pl[1], []).append(pl)
+    want = []
+    for r in pq.read_table(os.path.join(d, "incident_store.parquet")).to_pylist():
+        pos, link = r["relativ_posisjon"], r["veglenkesekvensid"]
+        if pos is None or link is None:
+            continue
+        for oid, _, start, end, speed in by_link.get(link, []):
+            if start <= pos <= end:
+                want.append((r["id"], r["year"], link, pos, oid, start, end, speed))
+    got = pr.positional_link_join(spark, d).collect()
+    assert norm_rows(got) == norm_rows(want)
