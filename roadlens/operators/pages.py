@@ -29,8 +29,17 @@ SOURCE_COLUMNS = ("fetch_id", "run_id", "chain", "page_no")
 
 
 def distinct_responses(pages: DataFrame) -> DataFrame:
-    """One row per fetch_id: rows landed twice with the same fetch_id are copies."""
-    return pages.dropDuplicates(["fetch_id"])
+    """One row per fetch_id: rows landed twice with the same fetch_id are copies.
+
+    Only fetch_ids that occur more than once are de-duplicated through a shuffle; the
+    others pass through without moving their bodies. The repeated ids are found with
+    a small aggregate, and adaptive execution broadcasts that list when it is small.
+    """
+    repeated = (pages.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("fetch_id"))
+    single = pages.join(repeated, "fetch_id", "left_anti")
+    copies = pages.join(repeated, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    return single.unionByName(copies)
 
 
 def _is_good(parsed_objects: Column) -> Column:
@@ -43,7 +52,7 @@ def response_index(pages: DataFrame) -> DataFrame:
     Small (one row per response, no object data), so chain-level logic runs on it.
     """
     parsed = F.from_json(F.col("body"), PAGE_TEXT_DDL)
-    return distinct_responses(pages).select(
+    return pages.select(
         "fetch_id", "run_id", "chain", "page_no", "url", "fetched_at", "http_status",
         parsed.alias("_p"),
     ).select(
@@ -51,7 +60,7 @@ def response_index(pages: DataFrame) -> DataFrame:
         _is_good(F.col("_p.objekter")).alias("good"),
         F.size(F.col("_p.objekter")).alias("n_objects"),
         F.col("_p.metadata.neste.href").alias("next_href"),
-    )
+    ).dropDuplicates(["fetch_id"])
 
 
 def served_positions(index: DataFrame) -> DataFrame:
