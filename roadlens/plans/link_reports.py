@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import decode_category
+from roadlens.operators.validation import require_columns
 from roadlens.operators.links import LINK, link_pairs, pair_counts
 from roadlens.schemas import CATEGORY_LABELS, DECLARED_YEARS
 from roadlens.session import read_table
@@ -72,6 +73,8 @@ def incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     (years x labels); they are computed once and the pivot runs over them.
     """
     speed_limits, incidents = _tables(spark, tables_dir)
+    require_columns(speed_limits, ["veglenkesekvensid", "vegkategori"])
+    require_columns(incidents, ["veglenkesekvensid", "year"])
     long = incident_counts_from(speed_limits, incidents)
     observed = sorted({r[0] for r in long.select("vegkategori").distinct().collect()})
     labels = sorted(set(CATEGORY_LABELS.values()) | set(observed))
