@@ -2,7 +2,7 @@
 
 Labels start as the node ids. Each round, every node takes the smallest label among
 itself and its neighbours, then jumps to the label of that label (pointer jumping),
-which shortens long chains quickly. The state is checkpointed every round so the
+which shortens long chains quickly. The state is written out every round so the
 lineage does not grow with the number of rounds. Only joins and aggregates are used.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.session import ensure_checkpoint_dir
+from roadlens.session import ensure_checkpoint_dir, materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -22,15 +22,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("component")).checkpoint()
+    both = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "components-edges")
+    labels = materialize(nodes.select("node").distinct().select("node", F.col("node").alias("component")),
+                         "components-labels")
     for _ in range(max_rounds):
         neighbour = (both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("component", "c"), "dst")
                      .groupBy(F.col("src").alias("node")).agg(F.min("c").alias("nc")))
         step = (labels.join(neighbour, "node", "left")
                 .select("node", F.least("component", F.coalesce("nc", "component")).alias("component")))
         jump = (step.join(step.select(F.col("node").alias("component"), F.col("component").alias("jc")), "component", "left")
-                .select("node", F.least("component", F.coalesce("jc", "component")).alias("component"))).checkpoint()
+                .select("node", F.least("component", F.coalesce("jc", "component")).alias("component")))
+        jump = materialize(jump, "components-labels")
         changed = jump.join(labels.withColumnRenamed("component", "old"), "node").where(F.col("component") != F.col("old"))
         labels = jump
         if changed.isEmpty():

@@ -71,3 +71,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the checkpoint root and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but computes the plan a single time and
+    stores it columnar, so later reads prune columns and push filters. The folder is
+    new for every call and lives on the shared checkpoint storage, so losing an
+    executor afterwards never forces a recomputation.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
