@@ -1,4 +1,4 @@
-"""Data contracts: table columns, the landed-page and road-object schemas, code lists."""
+"""Table schemas, the landed-page and road-object schemas, and code lists."""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ from roadlens.sources.tables import IncidentTable
 
 def start(lines: DataFrame, table: IncidentTable, checkpoint: str, work_dir: str,
           trigger_available_now: bool = True) -> StreamingQuery:
-    """Start the job: each micro-batch of whole files is judged and appended like a batch load.
+    """Start the job: each micro-batch of whole files is assessed and appended like a batch load.
 
     The load log in ``work_dir`` names every appended file; a batch replayed after a
     stop skips files already logged, and the stream checkpoint makes sure no landed

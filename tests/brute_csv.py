@@ -94,7 +94,7 @@ def parse_file(f):
     return header, out
 
 
-def judge(tables_dir, years=(2022, 2023, 2024, 2025, 2026)):
+def assess(tables_dir, years=(2022, 2023, 2024, 2025, 2026)):
     files = load_files(tables_dir)
     store = {(str(r["id"]).lower(), r["year"]) for r in
              pq.read_table(os.path.join(tables_dir, "incident_store.parquet"), columns=["id", "year"]).to_pylist()}

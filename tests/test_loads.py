@@ -84,7 +84,7 @@ def test_merge_runs_matches_python(spark, tmp_path, sf_mid):
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
 def test_load_incident_files(spark, request, tmp_path, which):
     d = request.getfixturevalue(which)
-    verdicts, _ = BC.judge(d)
+    verdicts, _ = BC.assess(d)
     table = _incident_table(spark, tmp_path, d)
     before = table.read().count()
     work = str(tmp_path / "work")
