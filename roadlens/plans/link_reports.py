@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import decode_category
+from roadlens.functions.geometry import linestring_length
 from roadlens.operators.validation import require_columns
 from roadlens.operators.links import LINK, link_pairs, pair_counts
 from roadlens.schemas import CATEGORY_LABELS, DECLARED_YEARS
@@ -349,3 +350,22 @@ def incident_report_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     level = (F.when(F.col("_g") == 0, "year_category").when(F.col("_g") == 1, "year")
              .when(F.col("_g") == 2, "category").otherwise("all"))
     return cube.select(level.alias("level"), "year", "vegkategori", F.col("incidents").cast("bigint").alias("incidents"))
+
+
+def incident_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident pairs per kilometre of speed-limit road, per year and category label.
+
+    Road length per label is the summed WKT line length of the distinct snapshot rows
+    of that label (metres in the projected coordinate system, NULL geometries left
+    out); pairs are counted as in ``incident_counts``. A label without measurable
+    road gets NULL density.
+    """
+    speed_limits, incidents = _tables(spark, tables_dir)
+    roads = (speed_limits.distinct().where(F.col("vegkategori").isNotNull())
+             .groupBy(decode_category(F.col("vegkategori")).alias("vegkategori"))
+             .agg((F.sum(linestring_length(F.col("geometri_wkt"))) / 1000.0).alias("road_km")))
+    counts = incident_counts_from(speed_limits, incidents)
+    joined = counts.join(roads, "vegkategori", "left")
+    density = F.when(F.col("road_km") > 0, F.col("incidents") / F.col("road_km"))
+    return joined.select("year", "vegkategori", "incidents", F.col("road_km").cast("double").alias("road_km"),
+                         density.cast("double").alias("incidents_per_km"))
