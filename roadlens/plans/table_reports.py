@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions import decode_category, utc_month_start, utc_year
+from roadlens.functions.geometry import linestring_length
 from roadlens.schemas import CATEGORY_LABELS, INCIDENT_COLUMNS, INCIDENT_CONTENT, SPEED_LIMIT_COLUMNS
 from roadlens.session import read_table
 
@@ -249,3 +250,18 @@ def sample_incidents_by_year(spark: SparkSession, tables_dir: str, fraction: flo
     per-year count, and the fixed seed makes the sample repeatable.
     """
     return _incidents(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def road_length_by_speed_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kilometres of road per category label and posted speed limit.
+
+    Length is the WKT line length of each distinct snapshot row (metres in the
+    projected coordinate system); rows whose geometry cannot be measured are counted
+    in ``unmeasured`` instead. NULL category and NULL limit form their own groups.
+    """
+    rows = _snapshot(spark, tables_dir).distinct()
+    length = linestring_length(F.col("geometri_wkt"))
+    return (rows.groupBy(decode_category(F.col("vegkategori")).alias("vegkategori"), "fartsgrense")
+            .agg(F.count(F.lit(1)).alias("objects"),
+                 F.count_if(length.isNull()).alias("unmeasured"),
+                 F.coalesce(F.sum(length) / 1000.0, F.lit(0.0)).alias("road_km")))

@@ -52,3 +52,24 @@ def test_incident_density(spark, sf_mid):
         assert g["incidents"] == rec.incidents
         assert math.isclose(g["road_km"], km[rec.vegkategori], rel_tol=1e-9)
         assert math.isclose(g["incidents_per_km"], rec.incidents / km[rec.vegkategori], rel_tol=1e-9)
+
+
+def test_road_length_by_speed_limit(spark, sf_mid):
+    from roadlens.plans import table_reports as tr
+    rows = {tuple(r.values()) for r in pq.read_table(os.path.join(sf_mid, "speed_limit_snapshot.parquet")).to_pylist()}
+    labels = {"E": "Europaveg", "F": "Fylkesveg", "K": "Kommunal veg", "P": "Privat veg", "R": "Riksveg", "S": "Skogsveg"}
+    want = {}
+    for r in rows:
+        key = (labels.get(r[1], r[1]), r[8])
+        w = want.setdefault(key, [0, 0, 0.0])
+        w[0] += 1
+        length = py_length(r[7])
+        if length is None:
+            w[1] += 1
+        else:
+            w[2] += length / 1000
+    got = {(r["vegkategori"], r["fartsgrense"]): r for r in tr.road_length_by_speed_limit(spark, sf_mid).collect()}
+    assert set(got) == set(want)
+    for k, (objects, unmeasured, km) in want.items():
+        assert got[k]["objects"] == objects and got[k]["unmeasured"] == unmeasured
+        assert math.isclose(got[k]["road_km"], km, rel_tol=1e-9, abs_tol=1e-9)
