@@ -23,6 +23,7 @@ from roadlens.functions import (
     first_element, parse_iso_timestamp, parse_whole_number, property_entry,
 )
 from roadlens.schemas import PAGE_DDL, PAGE_TEXT_DDL, SPEED_LIMIT_COLUMNS, SPEED_LIMIT_PROPERTY
+from roadlens.session import materialize
 
 POSITION_KEYS = ("run_id", "chain", "page_no")
 SOURCE_COLUMNS = ("fetch_id", "run_id", "chain", "page_no")
@@ -63,6 +64,15 @@ def response_index(pages: DataFrame) -> DataFrame:
     ).dropDuplicates(["fetch_id"])
 
 
+def written_index(pages: DataFrame) -> DataFrame:
+    """The response index written once as a small table and read back.
+
+    Chain checks and served-page selection read the index several times; writing it
+    first means every landed body is parsed for the index exactly once.
+    """
+    return materialize(response_index(pages), "page-index")
+
+
 def served_positions(index: DataFrame) -> DataFrame:
     """The good response serving each (run, chain, page) position: the latest fetched.
 
@@ -184,12 +194,16 @@ def flatten(objects: DataFrame, keep: tuple[str, ...] = SOURCE_COLUMNS + ("posit
     return objects.select(*keep, *flat_columns(F.col("obj")))
 
 
-def served_objects(pages: DataFrame, run_id: int | None = None) -> DataFrame:
-    """Parsed objects of the served pages (page 1 to the chain end) of one run or all runs."""
-    index = response_index(pages)
+def served_objects(pages: DataFrame, run_id: int | None = None, index: DataFrame | None = None) -> DataFrame:
+    """Parsed objects of the served pages (page 1 to the chain end) of one run or all runs.
+
+    ``index`` is a written response index of ``pages`` (see ``written_index``); it is
+    built when not given.
+    """
+    scoped = pages if run_id is None else pages.where(F.col("run_id") == run_id)
+    index = index if index is not None else written_index(scoped)
     serving = served_responses(index, run_id).select("fetch_id")
-    objects = parsed_objects(pages if run_id is None else pages.where(F.col("run_id") == run_id))
-    return objects.join(serving, "fetch_id", "left_semi")
+    return parsed_objects(scoped).join(serving, "fetch_id", "left_semi")
 
 
 def latest_versions(flat: DataFrame) -> DataFrame:

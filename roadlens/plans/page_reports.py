@@ -32,12 +32,12 @@ def flatten_road_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_chain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (run, chain): attempts, failures, served pages and objects, completeness, cursor check."""
-    return P.chain_status(P.response_index(_pages(spark, tables_dir)))
+    return P.chain_status(P.written_index(_pages(spark, tables_dir)))
 
 
 def bad_responses(pages: DataFrame) -> DataFrame:
     """Unusable responses with the reason and whether a later good retry of the page exists."""
-    index = P.response_index(pages)
+    index = P.written_index(pages)
     last_good = (index.where(F.col("good")).groupBy(*P.POSITION_KEYS)
                  .agg(F.max("fetched_at").alias("_last_good")))
     bad = index.where(~F.col("good")).join(last_good, list(P.POSITION_KEYS), "left")
@@ -59,12 +59,12 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch run: chains, served pages and objects, distinct ids, attempts, failures, time span."""
     pages = _pages(spark, tables_dir)
     runs = read_table(spark, tables_dir, "fetch_runs").select("run_id", "mode")
-    index = P.response_index(pages)
+    index = P.written_index(pages)
     chains = P.chain_status(index).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("chains"), F.sum("pages").alias("pages"), F.sum("objects").alias("objects"),
         F.sum("attempts").alias("attempts"), F.sum("failed").alias("failed"),
         F.min("first_fetched_at").alias("started_at"), F.max("last_fetched_at").alias("finished_at"))
-    ids = (P.served_objects(pages).select("run_id", P.flat_columns(F.col("obj"))[0])
+    ids = (P.served_objects(pages, index=index).select("run_id", P.flat_columns(F.col("obj"))[0])
            .where(F.col("nvdb_id").isNotNull())
            .groupBy("run_id").agg(F.count_distinct("nvdb_id").alias("distinct_ids")))
     out = runs.join(chains, "run_id", "left").join(ids, "run_id", "left")
