@@ -66,21 +66,22 @@ def incident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incident_counts_from(*_tables(spark, tables_dir))
 
 
-def incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incidents per year (rows) and road-category label (columns), missing cells 0.
+def incident_report(spark: SparkSession, tables_dir: str, labels: list[str] | None = None) -> DataFrame:
+    """Incidents per year (rows) and road-category label (columns), missing cells 0, by year.
 
-    The labels become columns, so the result schema follows the data: the six known
-    labels always appear, plus any unknown code present. The long counts are tiny
-    (years x labels); they are computed once and the pivot runs over them.
+    By default the columns are the labels that occur, sorted; pass ``labels`` for a
+    fixed set of columns (labels outside it are left out). The long counts are tiny
+    (years x labels), so listing the observed labels costs one small query.
     """
     speed_limits, incidents = _tables(spark, tables_dir)
     require_columns(speed_limits, ["veglenkesekvensid", "vegkategori"])
     require_columns(incidents, ["veglenkesekvensid", "year"])
     long = incident_counts_from(speed_limits, incidents)
-    observed = sorted({r[0] for r in long.select("vegkategori").distinct().collect()})
-    labels = sorted(set(CATEGORY_LABELS.values()) | set(observed))
-    wide = long.groupBy("year").pivot("vegkategori", labels).agg(F.sum("incidents"))
-    return wide.fillna(0, subset=labels).select("year", *[F.col(f"`{c}`").cast("bigint").alias(c) for c in labels]).orderBy("year")
+    if labels is None:
+        labels = sorted(r[0] for r in long.select("vegkategori").distinct().collect())
+    wide = long.groupBy("year").pivot("vegkategori", list(labels)).agg(F.sum("incidents"))
+    cells = [F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint").alias(c) for c in labels]
+    return wide.select("year", *cells).orderBy("year")
 
 
 COUNTY_YEAR_COUNTS_SQL = """

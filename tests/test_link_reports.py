@@ -36,3 +36,10 @@ def test_incident_report_pivot_matches_long_counts(spark, sf_mid):
     assert sum(cells.values()) == long.incidents.sum()
     years = [r["year"] for r in wide]
     assert years == sorted(years)
+
+
+def test_incident_report_fixed_labels(spark, sf_mid):
+    fixed = ["Europaveg", "Fylkesveg", "Kommunal veg", "Privat veg", "Riksveg", "Skogsveg", "Nowhere"]
+    df = lr.incident_report(spark, sf_mid, labels=fixed)
+    assert df.columns == ["year"] + fixed
+    assert all(r["Nowhere"] == 0 for r in df.collect())
