@@ -119,8 +119,10 @@ def objects_changed_since(spark: SparkSession, tables_dir: str,
 
 
 def objects_in_counties(spark: SparkSession, tables_dir: str, run_id: int = 1,
-                        counties: tuple[int, ...] = (11,)) -> DataFrame:
+                        counties: tuple[int, ...] | int = (11,)) -> DataFrame:
     """Objects of a run's served pages listed in any wanted county, one row per distinct flat row."""
+    if isinstance(counties, int):
+        counties = (counties,)
     objects = P.served_objects(_pages(spark, tables_dir), run_id)
     listed = F.transform(F.col("obj.lokasjon.fylker"), lambda x: parse_whole_number(x, "int"))
     wanted = F.array(*[F.lit(int(c)) for c in counties])

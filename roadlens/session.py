@@ -19,10 +19,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "roadlens",
+def build_session(master: str | None = "local[*]", app_name: str = "roadlens",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``master=None`` keeps the master chosen by spark-submit.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
