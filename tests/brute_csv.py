@@ -62,7 +62,7 @@ def parse_file(f):
         text = f["lines"][no]
         if text.endswith("\r"):
             text = text[:-1]
-        if no == 1 and text.startswith("﻿"):
+        if no == 1 and text.startswith("\ufeff"):
             text = text[1:]
         if text == "":
             continue
