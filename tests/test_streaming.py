@@ -50,3 +50,16 @@ def test_windowed_load_counts(spark, sf_mid, tmp_path):
                  F.count_if((F.col("line_no") > 1) & (text != "")).alias("data_lines"))
             .select(F.col("w.start"), F.col("w.end"), "files", "data_lines"))
     assert rows(load_windows.read_result(spark, out)) == rows(want)
+
+
+def test_stream_page_ingest_with_compaction(spark, sf_mid, tmp_path):
+    pages = read_table(spark, sf_mid, "road_pages")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    folder = str(tmp_path / "land")
+    rows_by_run = sorted(r[0] for r in pages.select("run_id").distinct().collect())
+    for i, run in enumerate(rows_by_run):
+        pages.where(F.col("run_id") == run).write.parquet(os.path.join(folder, f"run-{i}"))
+        stream = spark.readStream.schema(pages.schema).option("recursiveFileLookup", "true").parquet(folder)
+        page_ingest.start(stream, ck, out, compact_every=2).awaitTermination()
+    assert os.path.isdir(os.path.join(out, "compacted"))
+    assert rows(page_ingest.read_table(spark, out)) == rows(page_reports.latest_object_versions(spark, sf_mid))
