@@ -154,11 +154,14 @@ GROUP BY 1, 2
 def maintenance_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of pairs flagged as road maintenance ('ja', trimmed, any case) per year and label."""
     speed_limits, incidents = _tables(spark, tables_dir)
-    flag = F.lower(F.trim(F.col("vegvedlikehold")))
+    # The normalised flag is its own projection, so the text is trimmed and lowered once.
+    flagged = incidents.where(F.col("year").isNotNull()).select(
+        "veglenkesekvensid", "year", F.lower(F.trim(F.col("vegvedlikehold"))).alias("_flag"))
+    flag = F.col("_flag")
     flag_class = F.when(flag == "ja", "ja").when(flag == "nei", "nei").otherwise("unknown")
     counts = pair_counts(
         speed_limits.where(F.col("vegkategori").isNotNull()),
-        incidents.where(F.col("year").isNotNull()),
+        flagged,
         object_keys={"vegkategori": decode_category(F.col("vegkategori"))},
         incident_keys={"year": F.col("year"), "flag": flag_class},
     )
