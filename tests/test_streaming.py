@@ -63,3 +63,35 @@ def test_stream_page_ingest_with_compaction(spark, sf_mid, tmp_path):
         page_ingest.start(stream, ck, out, compact_every=2).awaitTermination()
     assert os.path.isdir(os.path.join(out, "compacted"))
     assert rows(page_ingest.read_table(spark, out)) == rows(page_reports.latest_object_versions(spark, sf_mid))
+
+
+def test_stream_incident_load_restart(spark, sf_mid, tmp_path):
+    import uuid
+
+    from roadlens.plans import loads
+    from roadlens.schemas import INCIDENT_COLUMNS
+    from roadlens.sources.tables import IncidentTable, create_database
+    from roadlens.streaming import incident_load
+
+    def fresh_table(tag):
+        name = f"t_{uuid.uuid4().hex[:8]}"
+        create_database(spark, name, str(tmp_path / tag))
+        store = read_table(spark, sf_mid, "incident_store").select(*INCIDENT_COLUMNS)
+        return IncidentTable.create(spark, f"{name}.incidents", rows=store)
+
+    lines = read_table(spark, sf_mid, "incident_csv")
+    files = [r[0] for r in lines.groupBy("file_name").agg(F.min("landed_at").alias("t"))
+             .orderBy("t", "file_name").collect()]
+    table, work, ck, folder = fresh_table("s"), str(tmp_path / "work"), str(tmp_path / "ck"), str(tmp_path / "land")
+    half = len(files) // 2
+    for i, chunk in enumerate((files[:half], files[half:])):
+        for j, f in enumerate(chunk):
+            lines.where(F.col("file_name") == f).write.parquet(os.path.join(folder, f"p{i}-{j:04d}"))
+        stream = spark.readStream.schema(lines.schema).option("recursiveFileLookup", "true") \
+            .option("maxFilesPerTrigger", 3).parquet(folder)
+        incident_load.start(stream, table, ck, work).awaitTermination()
+    streamed = spark.read.parquet(os.path.join(work, "staged-*"))
+    batch = loads.load_incident_files(spark, lines, fresh_table("b"), str(tmp_path / "bwork"))
+    content = ["veglenkesekvensid", "relativ_posisjon", "vegvedlikehold", "rand_float", "year"]
+    assert rows(streamed.select(*content)) == rows(batch.select(*content))
+    assert table.read().count() == read_table(spark, sf_mid, "incident_store").count() + batch.count()
