@@ -155,3 +155,12 @@ def test_link_corridors_union_find(spark, sf_mid):
     want = {(x, c, sizes[c]) for x, c in comp.items()}
     got = {(r["veglenkesekvensid"], r["corridor"], r["links"]) for r in network.link_corridors(spark, sf_mid).collect()}
     assert got == want
+
+
+def test_empty_fetch_leaves_table_unchanged(spark, tmp_path, sf_mid):
+    table = SnapshotTable(spark, f"{_db(spark, tmp_path)}.speed_limits", str(tmp_path / "sl"))
+    pages = read_table(spark, sf_mid, "road_pages")
+    first = loads.ingest_run(spark, pages, 1, table).count()
+    assert first > 0
+    assert loads.ingest_run(spark, pages, 99, table).count() == 0
+    assert table.read().count() == first
