@@ -34,10 +34,15 @@ def distinct_responses(pages: DataFrame) -> DataFrame:
 
     Only fetch_ids that occur more than once are de-duplicated through a shuffle; the
     others pass through without moving their bodies. The repeated ids are found with
-    a small aggregate, and adaptive execution broadcasts that list when it is small.
+    a small aggregate over the id column (run once, up front), and adaptive execution
+    broadcasts that list when it is small. When no id repeats, the pages are used as
+    they are.
     """
     repeated = (pages.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select("fetch_id"))
+    if not pages.isStreaming and repeated.isEmpty():
+        # Nothing was landed twice: one pass over the bodies, no join, no shuffle.
+        return pages
     single = pages.join(repeated, "fetch_id", "left_anti")
     copies = pages.join(repeated, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
     return single.unionByName(copies)

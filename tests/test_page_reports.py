@@ -201,3 +201,13 @@ def test_positional_link_join(spark, case):
                 want.append((r["id"], r["year"], link, pos, oid, start, end, speed))
     got = pr.positional_link_join(spark, d).collect()
     assert norm_rows(got) == norm_rows(want)
+
+
+def test_distinct_responses_with_and_without_copies(spark):
+    from roadlens.operators.pages import distinct_responses
+    schema = "fetch_id bigint, run_id int, body string"
+    # Landed rows made up for the test.
+    clean = spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], schema)
+    assert sorted(map(tuple, distinct_responses(clean).collect())) == [(1, 1, "a"), (2, 1, "b")]
+    copied = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (2, 1, "b"), (3, 1, "c"), (3, 1, "c"), (3, 1, "c")], schema)
+    assert sorted(map(tuple, distinct_responses(copied).collect())) == [(1, 1, "a"), (2, 1, "b"), (3, 1, "c")]
