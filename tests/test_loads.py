@@ -164,3 +164,15 @@ def test_empty_fetch_leaves_table_unchanged(spark, tmp_path, sf_mid):
     assert first > 0
     assert loads.ingest_run(spark, pages, 99, table).count() == 0
     assert table.read().count() == first
+
+
+def test_snapshot_replaced_twice(spark, tmp_path):
+    from roadlens.schemas import SPEED_LIMIT_DDL
+    table = SnapshotTable(spark, f"{_db(spark, tmp_path)}.speed_limits", str(tmp_path / "sl"))
+    # Rows made up for the test.
+    one = spark.createDataFrame([(1, "E", 1, 101, 7, None, None, "LINESTRING (0 0, 1 1)", 80)], SPEED_LIMIT_DDL)
+    two = spark.createDataFrame([(2, "F", 2, 202, 8, None, None, None, 60), (3, "K", 3, 303, 9, None, None, None, 30)],
+                                SPEED_LIMIT_DDL)
+    assert [r["nvdb_id"] for r in table.replace(one).collect()] == [1]
+    assert sorted(r["nvdb_id"] for r in table.replace(two).collect()) == [2, 3]
+    assert sorted(r["nvdb_id"] for r in spark.table(table.name).collect()) == [2, 3]
