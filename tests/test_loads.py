@@ -176,3 +176,14 @@ def test_snapshot_replaced_twice(spark, tmp_path):
     assert [r["nvdb_id"] for r in table.replace(one).collect()] == [1]
     assert sorted(r["nvdb_id"] for r in table.replace(two).collect()) == [2, 3]
     assert sorted(r["nvdb_id"] for r in spark.table(table.name).collect()) == [2, 3]
+
+
+def test_dropped_year_is_closed_for_loading(spark, tmp_path, sf_mid):
+    table = _incident_table(spark, tmp_path, sf_mid)
+    loads.drop_year(table, 2022)
+    work = str(tmp_path / "work")
+    out = loads.load_incident_files(spark, read_table(spark, sf_mid, "incident_csv"), table, work)
+    assert out.where("year = 2022").count() == 0
+    rejected = spark.read.parquet(os.path.join(work, "rejected_files")).collect()
+    assert any("year_out_of_range" in r["reasons"] for r in rejected)
+    assert table.read().where("year = 2022").count() == 0
