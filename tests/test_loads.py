@@ -62,7 +62,9 @@ def test_ingest_rejects_duplicate_ids_and_keeps_table(spark, tmp_path, sf_mid):
     assert table.read().count() == first
 
 
-def test_merge_runs_matches_python(spark, tmp_path, sf_mid):
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_merge_runs_matches_python(spark, request, which):
+    sf_mid = request.getfixturevalue(which)
     pages = BP.load_pages(sf_mid)
     target = {tuple(r.values()) for r in pq.read_table(os.path.join(sf_mid, "speed_limit_snapshot.parquet")).to_pylist()}
     target = {tuple(_norm(v) for v in r) for r in target}
@@ -187,3 +189,16 @@ def test_dropped_year_is_closed_for_loading(spark, tmp_path, sf_mid):
     rejected = spark.read.parquet(os.path.join(work, "rejected_files")).collect()
     assert any("year_out_of_range" in r["reasons"] for r in rejected)
     assert table.read().where("year = 2022").count() == 0
+
+
+def test_merge_stops_at_the_first_incomplete_run(spark, sf_mid):
+    target = read_table(spark, sf_mid, "speed_limit_snapshot")
+    pages = read_table(spark, sf_mid, "road_pages")
+    # Remove every response of run 3's highest page in one chain, so that chain never reaches its end.
+    chain = pages.where(F.col("run_id") == 3).agg(F.min("chain")).first()[0]
+    last = pages.where((F.col("run_id") == 3) & (F.col("chain") == chain)).agg(F.max("page_no")).first()[0]
+    cut = pages.where(~((F.col("run_id") == 3) & (F.col("chain") == chain) & (F.col("page_no") == last)))
+    got = loads.merge_runs(spark, target, cut, [2, 3, 4]).collect()
+    want = loads.merge_runs(spark, target, pages, [2]).collect()
+    assert _norm_rows(got) == _norm_rows(want)
+    assert _norm_rows(got) != _norm_rows(loads.merge_runs(spark, target, pages, [2, 3, 4]).collect())
