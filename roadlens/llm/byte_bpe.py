@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm.pretokens import pack_blocks, ragged, unpack_numbers, with_word_values
+from roadlens.llm.arrays import ragged, unpack
+from roadlens.llm.pretokens import pack_blocks, with_word_values
 from roadlens.session import read_table
 
 
@@ -65,7 +66,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                 words = values.values.to_pylist()
                 flat = np.frombuffer(b"".join(words), np.uint32).astype(np.int32)
                 lengths = np.array([len(word) // 4 for word in words], np.int64)
-                starts, codes = np.cumsum(lengths) - lengths, unpack_numbers(codes.as_py(), int(sizes.sum()))
+                starts, codes = np.cumsum(lengths) - lengths, unpack(codes.as_py(), np.uint32)
                 ends, first = np.cumsum(sizes), 0
                 while first < len(sizes):  # some documents at a time, for memory
                     start = ends[first] - sizes[first]
@@ -99,10 +100,14 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     return join_pieces(ids)
 
 
-def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Encode and decode every row: ``doc_id``, ``n_tokens`` and SHA-256 of the listed ids and of the decoded bytes."""
+def round_trip(docs: DataFrame, rank_file: str, with_ids: bool = False) -> DataFrame:
+    """Encode and decode every row: ``doc_id``, ``n_tokens`` and SHA-256 of the listed ids and of the decoded bytes.
+
+    ``with_ids`` adds the ``ids`` themselves.
+    """
     ranks = read_ranks(rank_file)
     return encode(docs, ranks).select(
+        *["ids"] * with_ids,
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))

@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.arrays import pack
 from roadlens.session import materialize
 
 #: How byte-level tokenizers cut texts into words.
@@ -32,23 +33,6 @@ _BLOCK = pa.schema([("block", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("n
                     ("words", pa.list_(pa.string()))])
 
 
-def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Compress numbers below 2**32, their high bytes apart from their low ones."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return pa.compress(np.ascontiguousarray(planes).tobytes(), "zstd", asbytes=True)
-
-
-def unpack_numbers(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.uint8).reshape(4, n)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
-
-
-def ragged(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The runs of ``flat`` that begin at ``starts``, one after the other."""
-    ends = np.cumsum(lengths)
-    return flat[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
-
-
 def pack_blocks(docs: DataFrame, distinct: bool, kept_whole: tuple[str, ...] = (), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Write documents as blocks and return the table.
 
@@ -64,7 +48,7 @@ def pack_blocks(docs: DataFrame, distinct: bool, kept_whole: tuple[str, ...] = (
         def close() -> pa.RecordBatch:
             ids, sizes, codes, counts = zip(*rows, strict=True)
             values = [int(np.random.default_rng().integers(1 << 62)), ids, sizes, [len(x) for x in codes],
-                      pack_numbers(np.concatenate(codes)), pack_numbers(np.concatenate(counts)) if distinct else None, list(index)]
+                      pack(np.concatenate(codes)), pack(np.concatenate(counts).astype(np.uint32)) if distinct else None, list(index)]
             return pa.record_batch([pa.array([x], field.type) for x, field in zip(values, _BLOCK, strict=True)], schema=_BLOCK)
 
         for batch in batches:

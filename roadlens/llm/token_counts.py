@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm.pretokens import pack_blocks, unpack_numbers, with_word_values
+from roadlens.llm.arrays import sums, unpack
+from roadlens.llm.pretokens import pack_blocks, with_word_values
 from roadlens.session import read_table
 
 
@@ -47,12 +48,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, n_bytes, sizes, codes, counts, values = (column[row] for column in batch.columns)
-                sizes = sizes.values.to_numpy().astype(np.int64)
-                n = int(sizes.sum())
-                sums = np.zeros(n + 1, np.int64)
-                np.cumsum(values.values.to_numpy()[unpack_numbers(codes.as_py(), n)] * unpack_numbers(counts.as_py(), n).astype(np.int64), out=sums[1:])
-                ends = np.cumsum(sizes)
-                yield pa.record_batch([ids.values, n_bytes.values, pa.array(sums[ends] - sums[ends - sizes])], names=["doc_id", "n_bytes", "n_tokens"])
+                pieces = values.values.to_numpy()[unpack(codes.as_py(), np.uint32)] * unpack(counts.as_py(), np.uint32).astype(np.int64)
+                n_tokens = sums(pieces, sizes.values.to_numpy().astype(np.int64))
+                yield pa.record_batch([ids.values, n_bytes.values, pa.array(n_tokens)], names=["doc_id", "n_bytes", "n_tokens"])
 
     blocks = with_word_values(pack_blocks(docs, True, special, id_col, text_col), value_of, "int")
     return (blocks.select("doc_id", "n_bytes", "n_codes", "codes", "counts", "values")
