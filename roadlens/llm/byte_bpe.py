@@ -10,6 +10,7 @@ import base64
 import os
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.arrays import ragged, unpack
-from roadlens.llm.pretokens import pack_blocks, with_word_values
+from roadlens.llm.pretokens import pack_blocks, read_numbers, with_word_numbers
 from roadlens.session import read_table
 
 
@@ -55,49 +56,37 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     others, an empty table gives no rows, and other columns are not read.
     """
 
-    def value_of(words: list[str]) -> pa.Array:
-        return pa.array([np.array(merge_word(word.encode(), ranks), np.uint32).tobytes() for word in words], pa.binary())
+    def numbers_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [merge_word(word.encode(), ranks) for word in words]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(own) for own in ids])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                doc_ids, sizes, codes, values = (column[row] for column in batch.columns)
-                sizes = sizes.values.to_numpy().astype(np.int64)
-                words = values.values.to_pylist()
-                flat = np.frombuffer(b"".join(words), np.uint32).astype(np.int32)
-                lengths = np.array([len(word) // 4 for word in words], np.int64)
-                starts, codes = np.cumsum(lengths) - lengths, unpack(codes.as_py(), np.uint32)
+                doc_ids, sizes, codes, order, answers = (column[row] for column in batch.columns)
+                sizes, codes = sizes.values.to_numpy().astype(np.int64), unpack(codes.as_py(), np.uint32)
+                flat, starts, lengths = read_numbers(order, answers)
                 ends, first = np.cumsum(sizes), 0
                 while first < len(sizes):  # some documents at a time, for memory
                     start = ends[first] - sizes[first]
                     last = max(first + 1, int(np.searchsorted(ends, start + (1 << 20), "right")))
                     own = codes[start:ends[last - 1]]
                     cuts = np.concatenate([[0], np.cumsum(lengths[own])])[np.concatenate([[0], ends[first:last] - start])]
-                    ids = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ragged(flat, starts[own], lengths[own])))
+                    ids = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ragged(flat, starts[own], lengths[own]).astype(np.int32)))
                     yield pa.record_batch([doc_ids.values[first:last], ids], names=["doc_id", "ids"])
                     first = last
 
-    blocks = with_word_values(pack_blocks(docs, False, (), id_col, text_col), value_of, "binary")
-    return blocks.select("doc_id", "n_codes", "codes", "values").mapInArrow(look_up, "doc_id long, ids array<int>")
+    blocks = with_word_numbers(pack_blocks(docs, False, (), id_col, text_col), numbers_of)
+    return blocks.select("doc_id", "n_codes", "codes", "order", "answers").mapInArrow(look_up, "doc_id long, ids array<int>")
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that token ids stand for: their pieces, one after the other. Null ids give null."""
-    pieces = [b""] * (max(ranks.values()) + 1)
+    pieces = [""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
-        pieces[rank] = piece
-    lengths = np.array([len(piece) for piece in pieces], np.int64)
-    starts, flat = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(pieces), np.uint8)
-
-    @F.arrow_udf("binary")
-    def join_pieces(column: pa.Array) -> pa.Array:
-        texts = []
-        for one in column:
-            own = one.values.to_numpy() if one.is_valid else None
-            texts.append(None if own is None else ragged(flat, starts[own], lengths[own]).tobytes())
-        return pa.array(texts, pa.binary())
-
-    return join_pieces(ids)
+        pieces[rank] = piece.hex()
+    table = F.split(F.lit(",".join(pieces)), ",")  # a constant, which Spark evaluates once
+    return F.unhex(F.array_join(F.transform(ids, lambda one: F.get(table, one)), ""))
 
 
 def round_trip(docs: DataFrame, rank_file: str, with_ids: bool = False) -> DataFrame:

@@ -1,17 +1,20 @@
-"""Documents as blocks of numbered words, and values worked out once per distinct word.
+"""Documents as blocks of numbered words, and numbers worked out once per distinct word.
 
 A tokenizer first cuts a text into pre-tokens ("words" here) and then handles each by
 itself. So the costly part is done once per distinct word of the whole corpus. To bring
 the results back without a row for every word of every document, documents are packed
 into blocks: a block lists its distinct words once, and its documents refer to them by
-number. Only the blocks' word lists are joined to the results.
+number. The lists are cut into buckets by a hash of the word and joined to the results
+bucket by bucket.
 """
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.arrays import pack
+from roadlens.llm.arrays import pack, ragged, unpack
 from roadlens.session import materialize
 
 #: How byte-level tokenizers cut texts into words.
@@ -27,10 +30,29 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: A block is closed at so many characters of text; a longer text is a block of its own.
 BLOCK_CHARS = 1 << 24
+#: Parts of a block's word list, and blocks whose lists meet in one task.
+BUCKETS, MEETING = 256, 64
 
 _BLOCK = pa.schema([("block", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("n_bytes", pa.list_(pa.int64())),
-                    ("n_codes", pa.list_(pa.int32())), ("codes", pa.binary()), ("counts", pa.binary()),
-                    ("words", pa.list_(pa.string()))])
+                    ("n_codes", pa.list_(pa.int32())), ("codes", pa.binary()), ("counts", pa.binary()), ("order", pa.binary()),
+                    ("lists", pa.list_(pa.struct([("bucket", pa.int64()), ("words", pa.binary())])))])
+
+
+def _pack_words(words: list[str]) -> bytes:
+    return pack(np.frombuffer(json.dumps(words, ensure_ascii=False).encode(), np.uint8))
+
+
+def _unpack_words(data: bytes) -> list[str]:
+    return json.loads(unpack(data, np.uint8).tobytes())
+
+
+def _bucket_lists(words: list[str]) -> tuple[np.ndarray, list[dict]]:
+    """The word lists of all buckets, and the number of each word in the order of these lists."""
+    buckets = np.fromiter((crc32(word.encode()) % BUCKETS for word in words), np.int64, len(words))
+    order = np.argsort(buckets, kind="stable")
+    found, firsts = np.unique(buckets[order], return_index=True)
+    return order.astype(np.uint32), [{"bucket": int(bucket), "words": _pack_words([words[k] for k in own])}
+                                     for bucket, own in zip(found, np.split(order, firsts[1:]), strict=True)] if words else []
 
 
 def pack_blocks(docs: DataFrame, distinct: bool, kept_whole: tuple[str, ...] = (), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -47,8 +69,9 @@ def pack_blocks(docs: DataFrame, distinct: bool, kept_whole: tuple[str, ...] = (
 
         def close() -> pa.RecordBatch:
             ids, sizes, codes, counts = zip(*rows, strict=True)
+            order, lists = _bucket_lists(list(index))
             values = [int(np.random.default_rng().integers(1 << 62)), ids, sizes, [len(x) for x in codes],
-                      pack(np.concatenate(codes)), pack(np.concatenate(counts).astype(np.uint32)) if distinct else None, list(index)]
+                      pack(np.concatenate(codes)), pack(np.concatenate(counts).astype(np.uint32)) if distinct else None, pack(order), lists]
             return pa.record_batch([pa.array([x], field.type) for x, field in zip(values, _BLOCK, strict=True)], schema=_BLOCK)
 
         for batch in batches:
@@ -70,22 +93,54 @@ def pack_blocks(docs: DataFrame, distinct: bool, kept_whole: tuple[str, ...] = (
             yield close()
 
     types = ("block long, doc_id array<long>, n_bytes array<long>, n_codes array<int>, codes binary, counts binary, "
-             "words array<string>")
+             "order binary, lists array<struct<bucket: long, words: binary>>")
     return materialize(docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, types), "word-blocks")
 
 
-def with_word_values(blocks: DataFrame, value_of: Callable[[list[str]], pa.Array], value_type: str) -> DataFrame:
-    """Add to each block the ``values`` of its words, in their order.
+def with_word_numbers(blocks: DataFrame, numbers_of: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Add to each block the ``answers`` for its words, which ``read_numbers`` reads.
 
-    ``value_of`` gets lists of words in tasks; it sees every distinct word of the corpus once.
+    ``numbers_of`` gets lists of words in tasks and returns the numbers of all of them in
+    one array, and how many each has. It sees every distinct word of the corpus once.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([batch.column(0), value_of(batch.column(0).to_pylist())], names=["word", "value"])
-
-    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    values = words.select("word").distinct().mapInArrow(run, f"word string, value {value_type}")
-    found = words.join(values, "word").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("place", "value"))).alias("found"))
-    return (blocks.drop("words").join(found, "block", "left")
-            .withColumn("values", F.coalesce(F.col("found.value"), F.array().cast(f"array<{value_type}>"))).drop("found"))
+    def merge(group: pa.Table) -> pa.Table:
+        words = sorted(set().union(*map(_unpack_words, group["words"].to_pylist())))
+        return pa.table({"bucket": group["bucket"][:1], "words": [_pack_words(words)]})
+
+    def work_out(group: pa.Table) -> pa.Table:
+        merged = merge(group)
+        numbers, lengths = numbers_of(_unpack_words(merged["words"][0].as_py()))
+        return merged.append_column("numbers", [[pack(numbers.astype(np.uint32))]]).append_column("lengths", [[pack(lengths.astype(np.uint32))]])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        found = []
+        if len(asked):
+            places = {word: place for place, word in enumerate(_unpack_words(known["words"][0].as_py()))}
+            numbers, lengths = unpack(known["numbers"][0].as_py(), np.uint32), unpack(known["lengths"][0].as_py(), np.uint32).astype(np.int64)
+            starts = np.cumsum(lengths) - lengths
+            for words in asked["words"].to_pylist():
+                own = np.array([places[word] for word in _unpack_words(words)])
+                found.append((pack(ragged(numbers, starts[own], lengths[own])), pack(lengths[own].astype(np.uint32))))
+        return pa.table({"block": asked["block"], "bucket": asked["bucket"], "numbers": pa.array([x for x, _ in found], pa.binary()),
+                         "lengths": pa.array([x for _, x in found], pa.binary())})
+
+    meetings = -(-blocks.count() // MEETING) or 1
+    lists = blocks.select("block", F.pmod("block", F.lit(meetings)).alias("meeting"), F.inline("lists"))
+    known = (lists.groupBy("bucket", "meeting").applyInArrow(merge, "bucket long, words binary")
+             .groupBy("bucket").applyInArrow(work_out, "bucket long, words binary, numbers binary, lengths binary")
+             .withColumn("meeting", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(meetings - 1).cast("long")))))
+    answers = (lists.groupBy("bucket", "meeting").cogroup(known.groupBy("bucket", "meeting"))
+               .applyInArrow(answer, "block long, bucket long, numbers binary, lengths binary")
+               .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "numbers", "lengths"))).alias("answers")))
+    return blocks.drop("lists").join(answers, "block", "left")
+
+
+def read_numbers(order: pa.Scalar, answers: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers of a block's words, and for each word by its number where they start and how many there are."""
+    answers = answers.as_py() or []
+    numbers = np.concatenate([np.zeros(0, np.uint32)] + [unpack(x["numbers"], np.uint32) for x in answers])
+    listed = np.concatenate([np.zeros(0, np.uint32)] + [unpack(x["lengths"], np.uint32) for x in answers]).astype(np.int64)
+    order, starts, lengths = unpack(order.as_py(), np.uint32), np.zeros(len(listed), np.int64), np.zeros(len(listed), np.int64)
+    starts[order], lengths[order] = np.cumsum(listed) - listed, listed
+    return numbers, starts, lengths

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.arrays import sums, unpack
-from roadlens.llm.pretokens import pack_blocks, with_word_values
+from roadlens.llm.pretokens import pack_blocks, read_numbers, with_word_numbers
 from roadlens.session import read_table
 
 
@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     special = tuple(token["content"] for token in json.loads(definition)["added_tokens"])
     loaded = []
 
-    def value_of(words: list[str]) -> pa.Array:
+    def numbers_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if not loaded:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             from tokenizers import Tokenizer
@@ -42,18 +42,19 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
             loaded.append(Tokenizer.from_str(definition))
             loaded[0].no_truncation()
             loaded[0].no_padding()
-        return pa.array([len(x) for x in loaded[0].encode_batch_fast(words, add_special_tokens=False)], pa.int32())
+        return np.array([len(x) for x in loaded[0].encode_batch_fast(words, add_special_tokens=False)]), np.ones(len(words))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, n_bytes, sizes, codes, counts, values = (column[row] for column in batch.columns)
-                pieces = values.values.to_numpy()[unpack(codes.as_py(), np.uint32)] * unpack(counts.as_py(), np.uint32).astype(np.int64)
+                ids, n_bytes, sizes, codes, counts, order, answers = (column[row] for column in batch.columns)
+                numbers, starts, _ = read_numbers(order, answers)
+                pieces = numbers[starts[unpack(codes.as_py(), np.uint32)]] * unpack(counts.as_py(), np.uint32).astype(np.int64)
                 n_tokens = sums(pieces, sizes.values.to_numpy().astype(np.int64))
                 yield pa.record_batch([ids.values, n_bytes.values, pa.array(n_tokens)], names=["doc_id", "n_bytes", "n_tokens"])
 
-    blocks = with_word_values(pack_blocks(docs, True, special, id_col, text_col), value_of, "int")
-    return (blocks.select("doc_id", "n_bytes", "n_codes", "codes", "counts", "values")
+    blocks = with_word_numbers(pack_blocks(docs, True, special, id_col, text_col), numbers_of)
+    return (blocks.select("doc_id", "n_bytes", "n_codes", "codes", "counts", "order", "answers")
             .mapInArrow(add_up, "doc_id long, n_bytes long, n_tokens long"))
 
 
