@@ -49,13 +49,42 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[begin:end]] for begin, end in enumerate(ends) if end]
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _piece_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all tokens by id in one array, where each starts and its length."""
+    pieces = [b""] * (max(ranks.values()) + 1)
+    for piece, rank in ranks.items():
+        pieces[rank] = piece
+    lengths = np.array([len(piece) for piece in pieces], np.int64)
+    return np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(lengths) - lengths, lengths
+
+
+def _join_pieces(ids: pa.ListArray, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.Array:
+    flat, starts, lengths = table
+    own = [one.values.to_numpy() if one.is_valid else None for one in ids]
+    return pa.array([None if one is None else ragged(flat, starts[one], lengths[one]).tobytes() for one in own], pa.binary())
+
+
+def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
+    """The bytes that token ids stand for: their pieces, one after the other. Null ids give null."""
+    table = _piece_table(ranks)
+
+    @F.arrow_udf("binary")
+    def join_pieces(column: pa.Array) -> pa.Array:
+        return _join_pieces(column, table)
+
+    return join_pieces(ids)
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``doc_id`` and token ``ids`` of every row, without special tokens.
 
+    ``decoded`` adds the bytes that the ids decode to, for a check in the same pass.
     A null or empty text has no ids. Null and repeated ids of rows are returned like
     others, an empty table gives no rows, and other columns are not read.
     """
 
+    table = _piece_table(ranks) if decoded else None
+
     def numbers_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [merge_word(word.encode(), ranks) for word in words]
         return np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(own) for own in ids])
@@ -73,20 +102,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                     own = codes[start:ends[last - 1]]
                     cuts = np.concatenate([[0], np.cumsum(lengths[own])])[np.concatenate([[0], ends[first:last] - start])]
                     ids = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ragged(flat, starts[own], lengths[own]).astype(np.int32)))
-                    yield pa.record_batch([doc_ids.values[first:last], ids], names=["doc_id", "ids"])
+                    more = {"decoded": _join_pieces(ids, table)} if decoded else {}
+                    yield pa.RecordBatch.from_pydict({"doc_id": doc_ids.values[first:last], "ids": ids} | more)
                     first = last
 
     blocks = with_word_numbers(pack_blocks(docs, False, (), id_col, text_col), numbers_of)
-    return blocks.select("doc_id", "n_codes", "codes", "order", "answers").mapInArrow(look_up, "doc_id long, ids array<int>")
-
-
-def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that token ids stand for: their pieces, one after the other. Null ids give null."""
-    pieces = [""] * (max(ranks.values()) + 1)
-    for piece, rank in ranks.items():
-        pieces[rank] = piece.hex()
-    table = F.split(F.lit(",".join(pieces)), ",")  # a constant, which Spark evaluates once
-    return F.unhex(F.array_join(F.transform(ids, lambda one: F.get(table, one)), ""))
+    return blocks.select("doc_id", "n_codes", "codes", "order", "answers").mapInArrow(look_up, "doc_id long, ids array<int>" + ", decoded binary" * decoded)
 
 
 def round_trip(docs: DataFrame, rank_file: str, with_ids: bool = False) -> DataFrame:
@@ -95,11 +116,11 @@ def round_trip(docs: DataFrame, rank_file: str, with_ids: bool = False) -> DataF
     ``with_ids`` adds the ``ids`` themselves.
     """
     ranks = read_ranks(rank_file)
-    return encode(docs, ranks).select(
+    return encode(docs, ranks, decoded=True).select(
         *["ids"] * with_ids,
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from roadlens.llm.toxicity import part
 from roadlens.session import materialize, read_table
 
 #: Context bytes; text bytes in a block; and blocks whose lists meet in one task.
-DEPTH, BLOCK_BYTES, MEETING = 5, 1 << 25, 64
+DEPTH, BLOCK_BYTES, MEETING = 5, 1 << 24, 64
 #: Keys of words lie above those of grams. Buckets are the leading bits of either.
 _WORD, _GRAM_SHIFT, _WORD_SHIFT = 1 << 62, 8 * DEPTH + 8 - 12, 62 - 8
 
@@ -104,7 +104,7 @@ def _pack_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets, firsts = np.unique(_bucket(found), return_index=True)
         parts = list(zip(np.split(found, firsts[1:]), np.split(n, firsts[1:]), strict=True))
         ids, held = zip(*rows, strict=True)
-        data = pa.array(texts, pa.large_string())
+        data = pa.concat_arrays(texts)
         return pa.record_batch([
             pa.array([block] * (len(parts) + 1), pa.int64()), pa.array([None, *buckets.tolist()], pa.int64()),
             pa.array([ids] + [None] * len(parts), pa.list_(pa.int64())), pa.array([held] + [None] * len(parts), pa.list_(pa.bool_())),
@@ -113,7 +113,7 @@ def _pack_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([None] + [pack(x) for _, x in parts], pa.binary())], names=names)
 
     for batch in batches:
-        for first, last, data, offsets in text_slices(batch.column(2), 1 << 22):
+        for first, last, data, offsets in text_slices(batch.column(2), 1 << 20):
             held = batch.column(1)[first:last].to_numpy(zero_copy_only=False)
             grams, (words, n_words) = _grams(data, offsets), _word_keys(data, offsets)
             for own, lengths in ((grams, np.diff(offsets) + 1), (words, n_words)):
@@ -122,14 +122,17 @@ def _pack_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     found, n = np.unique(chosen, return_counts=True)
                     keys.append(found)
                     counts.append(n * seen)
+            if len(keys) > 16:  # so that the lists never take much more room than the block's distinct keys
+                keys, counts = ([merged] for merged in _merge(keys, counts))
             rows += zip(batch.column(0)[first:last].to_pylist(), held.tolist(), strict=True)
-            texts += batch.column(2)[first:last].to_pylist()
+            texts.append(batch.column(2)[first:last])
             size += len(data)
             if size >= BLOCK_BYTES:
                 yield close()
                 rows, texts, size, keys, counts = [], [], 0, [], []
     if rows:
         yield close()
+    pa.default_memory_pool().release_unused()  # the worker stays for other tasks
 
 
 def _store_texts(texts: pa.Array) -> bytes:
@@ -267,7 +270,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                 found = np.concatenate(found)
                 likely, seen = found[:n_grams], found[n_grams:]
                 texts = pa.ipc.open_stream(texts.as_py()).read_all()["text"].combine_chunks()
-                for first, last, data, offsets in text_slices(texts):
+                for first, last, data, offsets in text_slices(texts, 1 << 20):
                     scores = sums(likely[grams.find(_grams(data, offsets))].astype(float), np.diff(offsets) + 1)
                     own, n_words = _word_keys(data, offsets)
                     counts = seen[words.find(own)] if len(own) else np.zeros(0)

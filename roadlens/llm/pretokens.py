@@ -91,6 +91,7 @@ def pack_blocks(docs: DataFrame, distinct: bool, kept_whole: tuple[str, ...] = (
                     rows, chars, index = [], 0, defaultdict(count().__next__)
         if rows:
             yield close()
+        pa.default_memory_pool().release_unused()  # the worker stays for other tasks
 
     types = ("block long, doc_id array<long>, n_bytes array<long>, n_codes array<int>, codes binary, counts binary, "
              "order binary, lists array<struct<bucket: long, words: binary>>")
