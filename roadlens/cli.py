@@ -95,7 +95,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
-    spark = build_session(master=args.master) if args.master else build_session()
+    spark = build_session(master=args.master)  # without one, that of spark-submit stays
     result = JOBS[args.job](spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -20,10 +20,13 @@ def parse_decimal(text: Column) -> Column:
 def parse_whole_number(text: Column, target: str = "bigint") -> Column:
     """Text to an integer type when it holds a whole value in range, else NULL."""
     value = parse_decimal(text)
-    return F.when(value == F.floor(value), value.try_cast(target))
+    # The decimal rounds fractions below its scale away; a double still shows them.
+    near = F.trim(text).try_cast("double")
+    return F.when((value == F.floor(value)) & (near == F.rint(near)), value.try_cast(target))
 
 
 def parse_double(text: Column) -> Column:
-    """Text to a double when it is a decimal number, else NULL ('80d' is rejected)."""
+    """Text to a double when it is a decimal number, else NULL ('80d' is rejected, and so is what a double cannot hold)."""
     value = F.trim(text)
-    return F.when(value.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), value.try_cast("double"))
+    number = F.when(value.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), value.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)

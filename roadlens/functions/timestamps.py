@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 
 _HAS_OFFSET = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
 _DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
+_DATE_FIRST = r"^\d{4}-\d{2}-\d{2}([T ].+)?$"
+_NO_SECONDS = r"^(.{10}[T ]\d{2}:\d{2})((?:Z|z|[+-]\d{2}(?::?\d{2})?)?)$"
 
 
 def parse_iso_timestamp(text: Column) -> Column:
     """ISO 8601 text to a timestamp, NULL when invalid (such as Feb 30).
 
     A date alone means midnight, an offset or Z converts to UTC, and text without an
-    offset is read as UTC whatever the session time zone is.
+    offset is read as UTC whatever the session time zone is. Seconds may be left out; a
+    time without a date is invalid.
     """
-    value = F.trim(text)
+    value = F.regexp_replace(F.trim(text), _NO_SECONDS, "$1:00$2")
     normalised = (
         F.when(value.rlike(_DATE_ONLY), F.concat(value, F.lit("T00:00:00Z")))
         .when(value.rlike(_HAS_OFFSET), value)
         .otherwise(F.concat(value, F.lit("Z")))
     )
-    return normalised.try_cast("timestamp")
+    return F.when(value.rlike(_DATE_FIRST), normalised.try_cast("timestamp"))
 
 
 def _as_utc_wall_clock(ts: Column) -> Column:

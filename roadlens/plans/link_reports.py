@@ -15,7 +15,7 @@ from roadlens.functions import decode_category
 from roadlens.functions.geometry import linestring_length
 from roadlens.operators.validation import require_columns
 from roadlens.operators.links import LINK, link_pairs, pair_counts
-from roadlens.schemas import CATEGORY_LABELS, DECLARED_YEARS
+from roadlens.schemas import CATEGORY_LABELS, DECLARED_YEARS, WHITE_SPACE
 from roadlens.session import read_table
 
 
@@ -141,10 +141,10 @@ def speed_limit_incident_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 MAINTENANCE_SHARE_SQL = f"""
 SELECT i.year, {_label_sql('s.vegkategori')} AS vegkategori, COUNT(*) AS pairs,
-       COUNT(*) FILTER (WHERE lower(trim(i.vegvedlikehold)) = 'ja') AS maintained,
+       COUNT(*) FILTER (WHERE lower(trim(i.vegvedlikehold, E' \\t\\n\\r\\f\\v')) = 'ja') AS maintained,
        COUNT(*) FILTER (WHERE i.vegvedlikehold IS NULL
-                        OR lower(trim(i.vegvedlikehold)) NOT IN ('ja', 'nei')) AS unknown,
-       CAST(COUNT(*) FILTER (WHERE lower(trim(i.vegvedlikehold)) = 'ja') AS DOUBLE) / COUNT(*) AS share
+                        OR lower(trim(i.vegvedlikehold, E' \\t\\n\\r\\f\\v')) NOT IN ('ja', 'nei')) AS unknown,
+       CAST(COUNT(*) FILTER (WHERE lower(trim(i.vegvedlikehold, E' \\t\\n\\r\\f\\v')) = 'ja') AS DOUBLE) / COUNT(*) AS share
 FROM speed_limit_snapshot s JOIN incident_store i ON s.veglenkesekvensid = i.veglenkesekvensid
 WHERE s.vegkategori IS NOT NULL AND i.year IS NOT NULL
 GROUP BY 1, 2
@@ -156,7 +156,7 @@ def maintenance_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     speed_limits, incidents = _tables(spark, tables_dir)
     # The normalised flag is its own projection, so the text is trimmed and lowered once.
     flagged = incidents.where(F.col("year").isNotNull()).select(
-        "veglenkesekvensid", "year", F.lower(F.trim(F.col("vegvedlikehold"))).alias("_flag"))
+        "veglenkesekvensid", "year", F.lower(F.btrim(F.col("vegvedlikehold"), F.lit(WHITE_SPACE))).alias("_flag"))
     flag = F.col("_flag")
     flag_class = F.when(flag == "ja", "ja").when(flag == "nei", "nei").otherwise("unknown")
     counts = pair_counts(

@@ -9,6 +9,7 @@ from roadlens.functions import decode_category, parse_whole_number
 from roadlens.operators import pages as P
 from roadlens.operators.components import connected_components
 from roadlens.operators.links import link_pairs
+from roadlens.schemas import WHITE_SPACE
 from roadlens.session import read_table
 
 LINK = "veglenkesekvensid"
@@ -38,7 +39,7 @@ def link_corridors(spark: SparkSession, tables_dir: str, run_id: int = 1) -> Dat
 def maintenance_training_rows(speed_limits: DataFrame, incidents: DataFrame) -> DataFrame:
     """Pairs with a definite flag ('ja' or 'nei', trimmed, any case) and model features."""
     pairs = link_pairs(speed_limits, incidents)
-    flag = F.lower(F.trim(F.col("vegvedlikehold")))
+    flag = F.lower(F.btrim(F.col("vegvedlikehold"), F.lit(WHITE_SPACE)))
     return pairs.where(flag.isin("ja", "nei")).select(
         F.coalesce(decode_category(F.col("vegkategori")), F.lit("unknown")).alias("category"),
         F.coalesce(F.col("fartsgrense").cast("double"), F.lit(-1.0)).alias("speed"),

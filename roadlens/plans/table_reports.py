@@ -249,7 +249,8 @@ def sample_incidents_by_year(spark: SparkSession, tables_dir: str, fraction: flo
     Independent per-row draws give every year its proportional share without a
     per-year count, and the fixed seed makes the sample repeatable.
     """
-    return _incidents(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    chance = F.pmod(F.xxhash64("id", "year", F.lit(seed)), F.lit(1 << 32)) / float(1 << 32)
+    return _incidents(spark, tables_dir).where(chance < fraction)
 
 
 def road_length_by_speed_limit(spark: SparkSession, tables_dir: str) -> DataFrame:

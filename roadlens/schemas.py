@@ -70,3 +70,6 @@ ROAD_OBJECT_DDL = (
 PAGE_TEXT_DDL = "objekter array<string>, metadata struct<neste: struct<href: string>>"
 # A landed page with its objects parsed.
 PAGE_DDL = f"objekter array<{ROAD_OBJECT_DDL}>, metadata struct<neste: struct<href: string>>"
+
+#: Characters trimmed around free text.
+WHITE_SPACE = " \t\n\r\f\v"

@@ -202,3 +202,22 @@ def test_merge_stops_at_the_first_incomplete_run(spark, sf_mid):
     want = loads.merge_runs(spark, target, pages, [2]).collect()
     assert _norm_rows(got) == _norm_rows(want)
     assert _norm_rows(got) != _norm_rows(loads.merge_runs(spark, target, pages, [2, 3, 4]).collect())
+
+
+def test_load_stopped_before_its_log_is_finished_once(spark, tmp_path, sf_small, monkeypatch):
+    table = _incident_table(spark, tmp_path, sf_small)
+    lines, work, before = read_table(spark, sf_small, "incident_csv"), str(tmp_path / "work"), table.read().count()
+    append = table.append
+
+    def append_and_stop(rows):
+        append(rows)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(table, "append", append_and_stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        loads.load_incident_files(spark, lines, table, work)
+    monkeypatch.setattr(table, "append", append)
+    stored = table.read().count()
+    assert stored > before
+    assert loads.load_incident_files(spark, lines, table, work).count() == 0
+    assert table.read().count() == stored
