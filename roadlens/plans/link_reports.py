@@ -16,7 +16,7 @@ from roadlens.functions.geometry import linestring_length
 from roadlens.operators.validation import require_columns
 from roadlens.operators.links import LINK, link_pairs, pair_counts
 from roadlens.schemas import CATEGORY_LABELS, DECLARED_YEARS, WHITE_SPACE
-from roadlens.session import read_table
+from roadlens.session import materialize, read_table
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -70,14 +70,15 @@ def incident_report(spark: SparkSession, tables_dir: str, labels: list[str] | No
     """Incidents per year (rows) and road-category label (columns), missing cells 0, by year.
 
     By default the columns are the labels that occur, sorted; pass ``labels`` for a
-    fixed set of columns (labels outside it are left out). The long counts are tiny
-    (years x labels), so listing the observed labels costs one small query.
+    fixed set of columns (labels outside it are left out). To list the labels, the long
+    counts (years x labels) are written first, so the join runs once either way.
     """
     speed_limits, incidents = _tables(spark, tables_dir)
     require_columns(speed_limits, ["veglenkesekvensid", "vegkategori"])
     require_columns(incidents, ["veglenkesekvensid", "year"])
     long = incident_counts_from(speed_limits, incidents)
     if labels is None:
+        long = materialize(long, "incident-counts")
         labels = sorted(r[0] for r in long.select("vegkategori").distinct().collect())
     wide = long.groupBy("year").pivot("vegkategori", list(labels)).agg(F.sum("incidents"))
     cells = [F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint").alias(c) for c in labels]
@@ -249,7 +250,7 @@ def objects_without_incidents(spark: SparkSession, tables_dir: str) -> DataFrame
     """Distinct speed-limit rows whose link is missing or carries no incident."""
     speed_limits, incidents = _tables(spark, tables_dir)
     incident_links = incidents.where(F.col(LINK).isNotNull()).select(LINK).distinct()
-    return (speed_limits.distinct().join(incident_links, LINK, "left_anti")
+    return (speed_limits.join(incident_links, LINK, "left_anti").distinct()
             .select("nvdb_id", LINK, "vegkategori", "fartsgrense"))
 
 
@@ -297,16 +298,15 @@ FROM filled
 
 def category_year_trend(spark: SparkSession, tables_dir: str, years: tuple[int, ...] = DECLARED_YEARS) -> DataFrame:
     """Pairs per label and year over the declared years, with the change from the year before."""
-    all_counts = incident_counts(spark, tables_dir)
-    counts = all_counts.where(F.col("year").isin(list(years)))
-    every_label = all_counts.select("vegkategori").distinct()
-    grid = every_label.select("vegkategori", F.explode(F.array(*[F.lit(y) for y in years])).alias("year"))
-    filled = grid.join(counts, ["vegkategori", "year"], "left").select(
-        "vegkategori", "year", F.coalesce("incidents", F.lit(0)).cast("bigint").alias("incidents"))
-    w = Window.partitionBy("vegkategori").orderBy("year")
-    previous = F.when(F.col("year") > min(years), F.lag("incidents").over(w))
-    return filled.select("vegkategori", F.col("year").cast("int").alias("year"), "incidents",
-                         previous.alias("previous"), (F.col("incidents") - previous).alias("change"))
+    years = sorted(years)
+    # One column per year, turned back into rows, gives years without pairs their zero.
+    per_label = incident_counts(spark, tables_dir).groupBy("vegkategori").agg(*[
+        F.sum(F.when(F.col("year") == y, F.col("incidents")).otherwise(0)).cast("bigint").alias(f"y{y}") for y in years])
+    before = [F.lit(None).cast("bigint"), *[F.col(f"y{y}") for y in years[:-1]]]
+    cells = [F.struct(F.lit(y).cast("int").alias("year"), F.col(f"y{y}").alias("incidents"), previous.alias("previous"))
+             for y, previous in zip(years, before, strict=True)]
+    return (per_label.select("vegkategori", F.inline(F.array(*cells)))
+            .withColumn("change", F.col("incidents") - F.col("previous")))
 
 
 RANK_LINKS_WITHIN_COUNTY_SQL = """

@@ -2,24 +2,31 @@
 
 Each file becomes rows (file_name, line_no, line, landed_at), the shape the incident
 loaders work on: the file's own header is bound later, by name, and every value stays
-text until validation. Reading whole files keeps line numbers exact; a delivered file
-is the unit of a load, so one file is read by one task.
+text until validation. Spark may cut a large file into blocks that different tasks read;
+a line's number is its place in its block after the lines of the blocks before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadlens.session import materialize
+
 
 def read_csv_lines(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
-    """Lines of every file under ``path`` matching ``pattern`` (blank lines kept, 1-based numbers)."""
-    files = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
-             .text(path, wholetext=True)
-             .select(F.col("value"), F.col("_metadata.file_name").alias("file_name"),
-                     F.col("_metadata.file_modification_time").alias("landed_at")))
-    parts = F.split(F.col("value"), "\n")
-    # A final newline ends the last line rather than starting an empty one.
-    trimmed = F.when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    lines = files.select("file_name", "landed_at", F.posexplode(trimmed).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "landed_at")
+    """Lines of every file under ``path`` matching ``pattern`` (blank lines kept, 1-based numbers).
+
+    The lines are copied to the checkpoint folder once, which fixes their blocks.
+    """
+    lines = materialize(
+        spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+        .select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name"),
+                F.col("_metadata.file_modification_time").alias("landed_at"), F.col("_metadata.file_path").alias("path"),
+                F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")), "csv-lines")
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+              .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    # One task reads a block from start to end, so its lines have consecutive numbers.
+    line_no = F.col("before") + F.col("at") - F.col("first") + 1
+    return lines.join(blocks, ["path", "block"]).select("file_name", line_no.cast("int").alias("line_no"), "line", "landed_at")
