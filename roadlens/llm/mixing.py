@@ -75,21 +75,28 @@ def deal_blocks(spark: SparkSession, quotas: list[int], shards: int, seed: int)
 
 
 def draw_mix(docs: DataFrame, weight: Column, share: float = 1.5, most: float = 2.0, seed: int = 7,
-             id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", others: tuple[Column, ...] = ()) -> DataFrame:
+             id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """One row per document: ``doc_id``, ``size`` in words, ``source_size``, ``target`` and ``shards``.
 
     ``shards`` names the output shard of every copy that the mix takes, and is empty for
     a document left out. ``weight`` is evaluated on one row per source. A null text has
     no words; a null source is a source of its own; rows that repeat an id count each
     for themselves. The same rows and seed give the same mix. An empty table gives no
-    rows. Other columns are only read if ``others`` asks for them.
+    rows. Other columns are not read.
 
     The driver holds one number per source.
     """
-    spark = docs.sparkSession
-    rows = materialize(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                                   F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD_PATTERN)).cast("long").alias("size"),
-                                   *others), "mix-rows")
+    return _draw(materialize(_sized(docs, id_col, text_col, source_col), "mix-rows"), weight, share, most, seed)
+
+
+def _sized(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *others: Column) -> DataFrame:
+    words = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD_PATTERN)).cast("long")
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), words.alias("size"), *others)
+
+
+def _draw(rows: DataFrame, weight: Column, share: float, most: float, seed: int) -> DataFrame:
+    """What ``draw_mix`` returns, from written rows with their sizes; further columns are kept."""
+    spark = rows.sparkSession
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     sources = (source_targets(sizes, weight, share, most)
                .withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS))
@@ -125,8 +132,11 @@ def draw_mix(docs: DataFrame, weight: Column, share: float = 1.5, most: float =
 def mix_documents(docs: DataFrame, weight: Column, share: float = 1.5, most: float = 2.0, seed: int = 7) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken, shard by shard in random order."""
     row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
-    drawn = draw_mix(docs, weight, share, most, seed, others=(row,))
-    return (drawn.select("row", "doc_id", F.posexplode("shards").alias("copy", "shard"))
+    rows = materialize(_sized(docs, "doc_id", "text", "source", row, F.monotonically_increasing_id().alias("row_no")), "mix-rows")
+    # The draw works on sizes alone, so that texts only move once, to their shards.
+    drawn = materialize(_draw(rows.drop("row"), weight, share, most, seed).where(F.size("shards") > 0).select("row_no", "shards"), "mix-drawn")
+    return (rows.select("row", "doc_id", "row_no").join(drawn, "row_no")
+            .select("row", "doc_id", F.posexplode("shards").alias("copy", "shard"))
             .orderBy("shard", F.xxhash64("doc_id", "copy", "shard"), "doc_id").select("row.*"))
 
 
