@@ -221,3 +221,18 @@ def test_load_stopped_before_its_log_is_finished_once(spark, tmp_path, sf_small,
     assert stored > before
     assert loads.load_incident_files(spark, lines, table, work).count() == 0
     assert table.read().count() == stored
+
+
+def test_folder_is_loaded_once(spark, tmp_path, sf_small):
+    table, work, folder = _incident_table(spark, tmp_path, sf_small), str(tmp_path / "work"), tmp_path / "delivered"
+    before = table.read().count()
+    assert loads.load_incident_folder(spark, str(folder), table, work).count() == 0  # no such folder
+    folder.mkdir()
+    assert loads.load_incident_folder(spark, str(folder), table, work).count() == 0
+    # Files made up for the test.
+    (folder / "good.csv").write_text('veglenkesekvensid,vegvedlikehold,year\n7, 5" r\u00f8r ,2024\n7, 5" r\u00f8r ,2024\n', encoding="utf-8")
+    (folder / "bad.csv").write_text("veglenkesekvensid,year\n8,2024\n8,1999\n")
+    rows = loads.load_incident_folder(spark, str(folder), table, work).collect()
+    assert [(r["file_name"], r["veglenkesekvensid"], r["vegvedlikehold"]) for r in rows] == [("good.csv", 7, ' 5" r\u00f8r ')] * 2
+    assert loads.load_incident_folder(spark, str(folder), table, work).count() == 0
+    assert table.read().count() == before + 2
