@@ -86,26 +86,39 @@ def draw_mix(docs: DataFrame, weight: Column, share: float = 1.5, most: float =
 
     The driver holds one number per source.
     """
-    return _draw(materialize(_sized(docs, id_col, text_col, source_col), "mix-rows"), weight, share, most, seed)
+    rows = materialize(_sized(docs, id_col, text_col, source_col), "mix-rows")
+    drawn = _draw(rows, _sources(rows, weight, share, most), seed)
+    return drawn.select("doc_id", "size", "source_size", "target", _shards().alias("shards"))
 
 
-def _sized(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *others: Column) -> DataFrame:
+def _sized(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     words = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD_PATTERN)).cast("long")
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), words.alias("size"), *others)
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), words.alias("size"))
 
 
-def _draw(rows: DataFrame, weight: Column, share: float, most: float, seed: int) -> DataFrame:
-    """What ``draw_mix`` returns, from written rows with their sizes; further columns are kept."""
-    spark = rows.sparkSession
+def _sources(rows: DataFrame, weight: Column, share: float, most: float) -> DataFrame:
+    """One written row per source: its place in order, its name in ``of``, and its size, target and number of blocks."""
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     sources = (source_targets(sizes, weight, share, most)
                .withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS))
                .withColumn("place", (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1).cast("int")))
-    sources = materialize(sources.select(F.col("source").alias("of"), "source_size", "target", "blocks", "place"), "mix-sources")
+    return materialize(sources.select(F.col("source").alias("of"), "source_size", "target", "blocks", "place"), "mix-sources")
 
-    chance = F.xxhash64("doc_id", F.lit(seed))
-    placed = (rows.join(sources, F.col("source").eqNullSafe(F.col("of")))
-              .withColumn("chance", chance).withColumn("block", F.pmod("chance", "blocks")).drop("source", "of"))
+
+def _in_blocks(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Put rows with ``doc_id`` and ``source`` in a random but repeatable ``block`` of their source."""
+    return (rows.join(sources, F.col("source").eqNullSafe(F.col("of"))).withColumn("chance", F.xxhash64("doc_id", F.lit(seed)))
+            .withColumn("block", F.pmod("chance", "blocks")).drop("source", "of"))
+
+
+def _shards() -> Column:
+    """The shards of a document's copies: the first ones that its block was dealt to."""
+    return F.coalesce(F.slice("dealt", F.lit(1), F.col("copies")), F.array().cast("array<bigint>"))
+
+
+def _draw(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Add to sized rows how many ``copies`` the mix takes, and the shards to which their block is ``dealt``."""
+    placed = _in_blocks(rows, sources, seed)
     in_source = Window.partitionBy("place").orderBy("block")
     blocks = (placed.groupBy("place", "block").agg(F.sum("size").alias("words"))
               .withColumn("before", F.sum("words").over(in_source) - F.col("words")))
@@ -119,24 +132,32 @@ def _draw(rows: DataFrame, weight: Column, share: float, most: float, seed: int)
     quotas = [row["draws"] for row in sources.orderBy("place").select(
         (F.col("blocks") * F.ceil(F.try_divide("target", "source_size"))).alias("draws")).collect()]
     quotas = [draws or 0 for draws in quotas]
-    dealt = deal_blocks(spark, quotas, max(1, sum(quotas) // SHARD_BLOCKS), seed)
+    dealt = deal_blocks(rows.sparkSession, quotas, max(1, sum(quotas) // SHARD_BLOCKS), seed)
     dealt = (dealt.join(sources.select("place", F.col("blocks").alias("of")), "place")
              .groupBy("place", F.pmod("draw", "of").alias("block"))
-             .agg(F.array_sort(F.collect_list(F.struct(F.floor(F.col("draw") / F.col("of")).alias("pass"), "shard"))).alias("dealt")))
+             .agg(F.array_sort(F.collect_list(F.struct(F.floor(F.col("draw") / F.col("of")).alias("pass"), "shard")))["shard"].alias("dealt")))
     return (placed.join(blocks.join(dealt, ["place", "block"], "left").drop("words"), ["place", "block"])
-            .withColumn("copies", F.greatest(copies, F.lit(0)).cast("int"))
-            .withColumn("shards", F.coalesce(F.slice(F.col("dealt")["shard"], F.lit(1), F.col("copies")), F.array().cast("array<bigint>")))
-            .drop("place", "block", "chance", "blocks", "before", "dealt", "copies"))
+            .withColumn("copies", F.greatest(copies, F.lit(0)).cast("int")))
 
 
 def mix_documents(docs: DataFrame, weight: Column, share: float = 1.5, most: float = 2.0, seed: int = 7) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it is taken, shard by shard in random order."""
+    """The mix itself: the rows of ``docs``, each as often as it is taken, shard by shard in random order.
+
+    ``docs`` is read twice, for sizes and for texts, and should be a written table. Rows
+    that repeat an id within a source are taken equally often.
+    """
+    rows = materialize(_sized(docs), "mix-rows")
+    sources = _sources(rows, weight, share, most)
+    # Within a block the number of copies falls once at most, by one. So a row per block
+    # says what happens to all its documents, and texts move only once, to their shards.
+    blocks = (_draw(rows, sources, seed).groupBy("place", "block")
+              .agg(F.max(F.struct("copies", "chance", "doc_id")).alias("last"), F.any_value("dealt").alias("dealt")))
+    blocks = materialize(blocks, "mix-blocks")
     row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
-    rows = materialize(_sized(docs, "doc_id", "text", "source", row, F.monotonically_increasing_id().alias("row_no")), "mix-rows")
-    # The draw works on sizes alone, so that texts only move once, to their shards.
-    drawn = materialize(_draw(rows.drop("row"), weight, share, most, seed).where(F.size("shards") > 0).select("row_no", "shards"), "mix-drawn")
-    return (rows.select("row", "doc_id", "row_no").join(drawn, "row_no")
-            .select("row", "doc_id", F.posexplode("shards").alias("copy", "shard"))
+    past = F.struct("chance", "doc_id") > F.struct("last.chance", "last.doc_id")
+    return (_in_blocks(docs.select(row, "doc_id", "source"), sources, seed).join(blocks, ["place", "block"])
+            .withColumn("copies", F.greatest(F.col("last.copies") - past.cast("int"), F.lit(0)))
+            .select("row", "doc_id", F.posexplode(_shards()).alias("copy", "shard"))
             .orderBy("shard", F.xxhash64("doc_id", "copy", "shard"), "doc_id").select("row.*"))
 
 
