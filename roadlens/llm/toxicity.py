@@ -42,6 +42,7 @@ def ngrams(text: str | None) -> np.ndarray:
 
 
 def _fit(features: list[np.ndarray], toxic: np.ndarray, steps: int, rate: float, penalty: float) -> Model:
+    """Fit to the n-grams of each text; the list is used up."""
     size = 1 << BITS
     n, positive = len(toxic), toxic.sum()
     if positive in (0, n):
@@ -53,10 +54,13 @@ def _fit(features: list[np.ndarray], toxic: np.ndarray, steps: int, rate: float,
     # An n-gram of a few texts or as frequent in both classes tells nothing; without them a step is fast.
     ratio[(counts.sum(axis=0) < 3) | (np.abs(ratio) < 0.5)] = 0
     used = np.flatnonzero(ratio)
-    places = np.full(size, -1)
+    places = np.full(size, -1, np.int32)
     places[used] = np.arange(len(used))
-    features = [own[own >= 0] for own in (places[own] for own in features)]
-    rows, columns = np.repeat(np.arange(n), [len(own) for own in features]), np.concatenate(features)
+    for k, own in enumerate(features):  # in place, as the lists of all n-grams take much memory
+        own = places[own]
+        features[k] = own[own >= 0]
+    rows, columns = np.repeat(np.arange(n), [len(own) for own in features]), np.concatenate(features, dtype=np.int64)
+    features.clear()
 
     weights, scale = np.append(np.zeros(len(used)), np.log(positive / (n - positive))), ratio[used]
     mean, square = np.zeros(len(weights)), np.zeros(len(weights))
@@ -93,7 +97,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 10_000, steps: int = 6
         features, toxic = [], []
         for batch in batches:
             toxic += batch.column(0).to_pylist()
-            features += [np.frombuffer(own, np.uint32) for own in batch.column(1).to_pylist()]
+            features += [np.frombuffer(own.as_buffer(), np.uint32) for own in batch.column(1)]  # views, no copies
         model = _fit(features, np.array(toxic, float), steps, rate, penalty)
         yield pa.record_batch([pa.array([model.weights.tobytes()]), pa.array([model.intercept])], names=["weights", "intercept"])
 
