@@ -46,6 +46,7 @@ def maintenance_training_rows(speed_limits: DataFrame, incidents: DataFrame) ->
         F.coalesce(F.col("relativ_posisjon"), F.lit(-1.0)).alias("position"),
         F.col("year").cast("double").alias("year"),
         (flag == "ja").cast("double").alias("label"),
+        F.xxhash64(LINK, "relativ_posisjon", "year").alias("incident"),
     )
 
 
@@ -54,8 +55,8 @@ def maintenance_flag_model(spark: SparkSession, tables_dir: str, test_share: flo
     """Fit a logistic regression of the maintenance flag and report held-out quality.
 
     Features: the link's category label (one-hot), speed limit, position along the
-    link and year. Trains on a random split and returns one row per split with rows,
-    positive share, accuracy, area under ROC and the majority-class accuracy.
+    link and year. Pairs of one incident are all in the same split. Returns one row per
+    split with rows, positive share, accuracy, area under ROC and the majority-class accuracy.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -64,7 +65,8 @@ def maintenance_flag_model(spark: SparkSession, tables_dir: str, test_share: flo
 
     rows = maintenance_training_rows(read_table(spark, tables_dir, "speed_limit_snapshot"),
                                      read_table(spark, tables_dir, "incident_store"))
-    train, test = rows.randomSplit([1 - test_share, test_share], seed=seed)
+    held_out = F.pmod(F.xxhash64("incident", F.lit(seed)), F.lit(10_000)) < test_share * 10_000
+    train, test = rows.where(~held_out), rows.where(held_out)
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="category", outputCol="category_ix", handleInvalid="keep"),
         OneHotEncoder(inputCol="category_ix", outputCol="category_vec"),
