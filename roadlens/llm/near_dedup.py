@@ -4,10 +4,16 @@ A text is the set of its five-word shingles. Its signature is cut into several l
 one per tree. Sorting a tree's labels puts similar documents next to each other, so each
 document is a candidate with its neighbours in every order, as long as their labels
 share a prefix. Where many documents are alike, the nearest ones share longer prefixes,
-so the depth adapts to each region and no bucket has to be compared in full.
+so the depth adapts to each region.
 
 Candidates are confirmed on the full sets. A pair whose documents are already linked
 through others is skipped, as it cannot change the groups.
+
+Neighbours alone can miss a link amid many documents that are alike but not linked with
+each other. So every run of documents that share a prefix, and are not all in one group
+by then, is searched in full: first against its document with the most links, then all
+that is left in tiles. In the end, any two documents that share a prefix in some tree
+have been compared or are in one group.
 """
 
 from __future__ import annotations
@@ -24,8 +30,10 @@ from roadlens.operators.components import connected_components
 from roadlens.session import materialize, read_table
 
 TREES, DEPTH = 16, 8
-#: Label parts that two neighbours share at least, and neighbours looked at on each side.
-LEAST_DEPTH, NEIGHBOURS = 5, 2
+#: Neighbours looked at on each side.
+NEIGHBOURS = 2
+#: Shingles and documents in each of the two parts of a run that meet in a tile.
+PART_SHINGLES, PART_DOCS = 1 << 19, 1024
 
 _rng = np.random.default_rng(20)
 _FACTORS = (_rng.integers(0, 1 << 63, (TREES * DEPTH, 1), np.uint64) << np.uint64(1)) | np.uint64(1)
@@ -78,7 +86,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array(labels, pa.list_(pa.binary()))], names=["doc_id", "n_shingles", "set_key", "labels"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _least_depth(percent: int) -> int:
+    """Label parts to share at least: as many as leave 1 in 4,000 pairs at the threshold without such a prefix in any tree."""
+    return max([1, *(k for k in range(2, DEPTH + 1) if (1 - (percent / 100) ** k) ** TREES < 1 / 4000)])
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     """Pairs of close rows in sorted order whose labels share a prefix, with its length."""
     kept = None
     for batch in batches:
@@ -90,7 +103,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in range(1, NEIGHBOURS + 1):
             here = np.arange(max(step, kept_rows), len(table))
             shared = np.logical_and.accumulate(labels[here] == labels[here - step], axis=1).sum(axis=1)
-            close = (shared >= LEAST_DEPTH) & (tree[here] == tree[here - step])
+            close = (shared >= depth) & (tree[here] == tree[here - step])
             a, b = ids[here[close]], ids[here[close] - step]
             yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(shared[close].astype(np.int64))], names=["a", "b", "shared"])
 
@@ -111,6 +124,66 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "a_text", "b_text").mapInArrow(check, "src long, dst long")
 
 
+def _open_runs(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of runs that are in more than one component yet. Of runs with the same documents, one is taken."""
+    own = members.join(labels, members["doc_id"] == labels["node"]).select("run", "doc_id", "n_shingles", "component")
+    runs = (own.groupBy("run").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("n_shingles").alias("n_all"), F.bit_xor(F.xxhash64("doc_id")).alias("content"),
+                                   F.min("component").alias("least"), F.max("component").alias("most"))
+            .where("least <> most").dropDuplicates(["n_docs", "content"]).select("run", "n_docs", "n_all"))
+    return materialize(own.join(runs, "run"), "open-runs")
+
+
+def _hub_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Each document of a run with that of the most links, if they are in different components."""
+    degrees = links.select(F.explode(F.array("src", "dst")).alias("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("degree"))
+    hubs = members.join(degrees, "doc_id").groupBy("run").agg(F.max(F.struct("degree", "doc_id", "component")).alias("hub"))
+    return (members.join(hubs, "run").where("component <> hub.component")
+            .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct())
+
+
+def _tile_links(tile: pa.Table, percent: int) -> pa.Table:
+    """Links between the components of a tile, as many as it takes to join those that belong together."""
+    sets = list(shingle_sets(tile["text"].combine_chunks()))
+    sizes = np.array([len(own) for own in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, places = np.unique(np.concatenate(sets), return_inverse=True)
+    shared = np.bincount(places)[places] > 1
+    # A linked document has at least this share of its own shingles in common with another.
+    able = 100 * np.bincount(owner[shared], minlength=len(sets)) >= percent * sizes
+    chosen = shared & able[owner]
+    rows, sizes = (np.cumsum(able) - 1)[owner[chosen]], sizes[able]
+    ids, group = tile["doc_id"].to_numpy()[able], tile["component"].to_numpy()[able]
+    src, dst = [], []
+    if len(np.unique(group)) > 1:
+        _, places = np.unique(places[chosen], return_inverse=True)
+        order = np.argsort(places, kind="stable")
+        rows, places = rows[order], places[order]
+        common = np.zeros((len(ids), len(ids)), np.float32)
+        for first in range(0, int(places[-1]) + 1, 2048):
+            part = slice(*np.searchsorted(places, [first, first + 2048]))
+            has = np.zeros((len(ids), 2048), np.float32)
+            has[rows[part], places[part] - first] = 1
+            common += has @ has.T
+        for k in range(len(ids)):
+            both = common[k].astype(np.int64)
+            near = np.flatnonzero((100 * both >= percent * (sizes[k] + sizes - both)) & (group != group[k]))
+            others, firsts = np.unique(group[near], return_index=True)
+            src += [ids[k]] * len(others)
+            dst += ids[near[firsts]].tolist()
+            group = np.where(np.isin(group, others), group[k], group)
+    return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+
+def _search_runs(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of different components in a run. A long run is cut into parts, any two of which meet."""
+    parts = F.ceil(F.greatest(F.col("n_all") / PART_SHINGLES, F.col("n_docs") / PART_DOCS))
+    dealt = (members.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("doc_id", "run"), "parts"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("parts = 1 or own <> other")
+             .select("run", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "doc_id", "component"))
+    return (dealt.join(texts, "doc_id").groupBy("run", "one", "two")
+            .applyInArrow(lambda tile: _tile_links(tile, percent), "src long, dst long"))
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
 
@@ -126,10 +199,14 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc
     first = F.col("doc_id") == F.col("node")
     # min_by would shuffle every signature; a semi join on the pair (set, id) keeps them apart.
     forest = (signed.where("n_shingles > 0").join(sets, "set_key").where(first).dropDuplicates(["set_key"])
-              .select("doc_id", F.posexplode("labels").alias("tree", "label")))
-    near = forest.orderBy("tree", "label", "doc_id").mapInArrow(_neighbours, "a long, b long, shared long")
+              .select("doc_id", "n_shingles", F.posexplode("labels").alias("tree", "label")))
+    depth = _least_depth(percent)
+    run = F.xxhash64("tree", F.substring("label", 1, 4 * depth))
+    members = materialize(forest.select("doc_id", "n_shingles", run.alias("run")), "near-runs")
+    members = materialize(members.join(members.groupBy("run").count().where("count > 1"), "run", "left_semi"), "near-runs")
+    near = forest.select("doc_id", "tree", "label").orderBy("tree", "label", "doc_id").mapInArrow(lambda rows: _neighbours(rows, depth), "a long, b long, shared long")
     open_pairs = materialize(near.where("a < b").groupBy("a", "b").agg(F.sum("shared").alias("shared")), "near-pairs")
-    nodes = materialize(open_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-nodes")
+    nodes = materialize(members.select(F.col("doc_id").alias("node")).distinct(), "near-nodes")
     texts = materialize(texts.join(nodes, texts["doc_id"] == nodes["node"], "left_semi"), "near-texts")
 
     links = labels = None
@@ -150,6 +227,12 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc
                                  .where("a_component <> b_component").select("a", "b", "shared"), "near-pairs")
         if open_pairs.isEmpty():
             break
+    for search in (lambda runs: _confirm(_hub_pairs(runs.where(F.col("n_docs") > NEIGHBOURS + 1), links), texts, percent),
+                   lambda runs: _search_runs(runs, texts, percent)):
+        found = materialize(search(_open_runs(members, labels)), "near-links")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            labels = connected_components(nodes, links)
     groups = materialize(sets.join(labels, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id")), "near-groups")
     return (signed.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))

@@ -50,6 +50,21 @@ def test_near_groups_equal_those_of_all_pairs(spark):
     assert {row.doc_id: row.n_shingles for row in found} == {doc_id: len(own) for doc_id, own in sets.items()}
 
 
+def test_copies_linked_only_through_their_original_are_one_group(spark):
+    rng = random.Random(8)
+    texts = {}
+    for original in (300, 900):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+        texts[original] = " ".join(words)
+        for doc_id in range(original - 299, original + 300):
+            own = list(words)
+            for place in rng.sample(range(5, 195, 6), 3):  # far enough apart for five shingles each
+                own[place] = f"v{rng.randrange(10**9)}"
+            texts.setdefault(doc_id, " ".join(own))
+    found = near_dedup.group_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in found} == {doc_id: 1 if doc_id < 600 else 601 for doc_id in texts}
+
+
 def test_near_groups_of_odd_rows(odd, empty):
     found = near_dedup.group_near_duplicates(odd).collect()
     assert len(found) == odd.count()
