@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 
+import corpus_pipeline
 from roadlens.llm import embedding_dedup, exact_dedup, near_dedup
 
 
@@ -65,6 +66,14 @@ def test_copies_linked_only_through_their_original_are_one_group(spark):
     assert {row.doc_id: row.component_id for row in found} == {doc_id: 1 if doc_id < 600 else 601 for doc_id in texts}
 
 
+def test_training_mix_leaves_out_copies_from_80_percent(spark):
+    words = [f"w{k}" for k in range(200)]
+    changed = [f"v{k}" if k in (20, 60, 100, 140) else word for k, word in enumerate(words)]  # 176 of 216 shingles
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [row.doc_id for row in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+    assert near_dedup.drop_near_duplicates(docs).count() == 2
+
+
 def test_near_groups_of_odd_rows(odd, empty):
     found = near_dedup.group_near_duplicates(odd).collect()
     assert len(found) == odd.count()
