@@ -7,7 +7,7 @@ DataFrame plans:
 
 * which responses are good (status 200, body a JSON object whose ``objekter`` is a list),
 * which good response serves each (run, chain, page) position (the latest fetched),
-* where each chain ends (its first served page without objects),
+* where each chain ends (its first served page without objects or without a next link),
 * the objects on those pages, as JSON text or flattened to the speed-limit columns.
 
 The large ``body`` column is parsed inside the JVM by ``from_json`` with explicit
@@ -135,15 +135,44 @@ def chain_status(index: DataFrame) -> DataFrame:
     )
 
 
-def served_responses(index: DataFrame, run_id: int | None = None) -> DataFrame:
-    """fetch_ids serving a chain position from page 1 up to the chain's end."""
+def _chain_extent(served: DataFrame, ends: Column) -> DataFrame:
+    """Last page (``end``) of each chain: the first served page where ``ends`` holds, else the highest served."""
+    return served.where(F.col("page_no") >= 1).groupBy("run_id", "chain").agg(
+        F.coalesce(F.min(F.when(ends, F.col("page_no"))), F.max("page_no")).alias("end"))
+
+
+def _is_last() -> Column:
+    return (F.col("n_objects") == 0) | (F.coalesce(F.col("next_href"), F.lit("")) == "")
+
+
+def served_responses(index: DataFrame, run_id: int | None = None, follow_links: bool = True) -> DataFrame:
+    """fetch_ids serving a chain position from page 1 up to the chain's end.
+
+    A chain ends at its first served page without objects or without a next link, as a
+    fetch does; whatever was landed after it does not belong to the chain. With
+    ``follow_links=False`` only a page without objects ends it, as in ``chain_status``.
+    """
     scoped = index if run_id is None else index.where(F.col("run_id") == run_id)
     served = served_positions(scoped)
-    extent = served.groupBy("run_id", "chain").agg(
-        F.coalesce(F.min(F.when(F.col("n_objects") == 0, F.col("page_no"))), F.max("page_no")).alias("_end"))
+    extent = _chain_extent(served, _is_last() if follow_links else F.col("n_objects") == 0)
     return (served.join(extent, ["run_id", "chain"])
-            .where((F.col("page_no") >= 1) & (F.col("page_no") <= F.col("_end")))
-            .select("fetch_id", *POSITION_KEYS, "fetched_at"))
+            .where((F.col("page_no") >= 1) & (F.col("page_no") <= F.col("end")))
+            .select("fetch_id", *POSITION_KEYS, "fetched_at", "url", "next_href"))
+
+
+def fetched_chains(index: DataFrame) -> DataFrame:
+    """Per (run, chain): whether it was fetched to its end (``complete``), so that its run may be loaded.
+
+    Every page up to the end must be served, and the last one must have no objects or no
+    next link. A chain of failed responses alone is incomplete.
+    """
+    served = served_positions(index)
+    pages = served.join(_chain_extent(served, _is_last()), ["run_id", "chain"]).where(
+        (F.col("page_no") >= 1) & (F.col("page_no") <= F.col("end")))
+    whole = pages.groupBy("run_id", "chain").agg(
+        ((F.count(F.lit(1)) == F.max("end")) & F.bool_or((F.col("page_no") == F.col("end")) & _is_last())).alias("complete"))
+    return (index.select("run_id", "chain").distinct().join(whole, ["run_id", "chain"], "left")
+            .select("run_id", "chain", F.coalesce("complete", F.lit(False)).alias("complete")))
 
 
 def object_texts(pages: DataFrame) -> DataFrame:
@@ -199,15 +228,16 @@ def flatten(objects: DataFrame, keep: tuple[str, ...] = SOURCE_COLUMNS + ("posit
     return objects.select(*keep, *flat_columns(F.col("obj")))
 
 
-def served_objects(pages: DataFrame, run_id: int | None = None, index: DataFrame | None = None) -> DataFrame:
+def served_objects(pages: DataFrame, run_id: int | None = None, index: DataFrame | None = None,
+                   follow_links: bool = True) -> DataFrame:
     """Parsed objects of the served pages (page 1 to the chain end) of one run or all runs.
 
     ``index`` is a written response index of ``pages`` (see ``written_index``); it is
-    built when not given.
+    built when not given. ``follow_links`` is that of ``served_responses``.
     """
     scoped = pages if run_id is None else pages.where(F.col("run_id") == run_id)
     index = index if index is not None else written_index(scoped)
-    serving = served_responses(index, run_id).select("fetch_id")
+    serving = served_responses(index, run_id, follow_links).select("fetch_id")
     return parsed_objects(scoped).join(serving, "fetch_id", "left_semi")
 
 

@@ -64,7 +64,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("chains"), F.sum("pages").alias("pages"), F.sum("objects").alias("objects"),
         F.sum("attempts").alias("attempts"), F.sum("failed").alias("failed"),
         F.min("first_fetched_at").alias("started_at"), F.max("last_fetched_at").alias("finished_at"))
-    ids = (P.served_objects(pages, index=index).select("run_id", P.flat_columns(F.col("obj"))[0])
+    ids = (P.served_objects(pages, index=index, follow_links=False).select("run_id", P.flat_columns(F.col("obj"))[0])
            .where(F.col("nvdb_id").isNotNull())
            .groupBy("run_id").agg(F.count_distinct("nvdb_id").alias("distinct_ids")))
     out = runs.join(chains, "run_id", "left").join(ids, "run_id", "left")

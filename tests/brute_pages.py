@@ -148,15 +148,29 @@ def served(pages, run_id=None):
     return chains
 
 
-def chain_end(positions):
-    empties = [no for no, (_, p) in positions.items() if len(p["objekter"]) == 0]
-    return min(empties) if empties else max(positions)
+def no_objects(page):
+    return not page["objekter"]
 
 
-def served_objects(pages, run_id=None):
+def is_last(page):
+    return not page["objekter"] or not get(page, "metadata", "neste", "href")
+
+
+def chain_end(positions, ends=is_last):
+    """The first served page that ends a fetch, or the highest one."""
+    last = [no for no, (_, page) in positions.items() if no >= 1 and ends(page)]
+    return min(last) if last else max(positions)
+
+
+def complete(positions):
+    end = chain_end(positions)
+    return all(no in positions for no in range(1, end + 1)) and is_last(positions[end][1])
+
+
+def served_objects(pages, run_id=None, ends=is_last):
     out = []
     for key, positions in served(pages, run_id).items():
-        end = chain_end(positions)
+        end = chain_end(positions, ends)
         for no, (r, p) in positions.items():
             if 1 <= no <= end:
                 out.extend((r, obj) for obj in p["objekter"])

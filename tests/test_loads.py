@@ -1,5 +1,8 @@
+import datetime as dt
+import json
 import os
 import uuid
+import zlib
 
 import pyarrow.parquet as pq
 import pytest
@@ -37,9 +40,7 @@ def test_ingest_run_matches_served_objects(spark, request, tmp_path, which):
     got = loads.ingest_run(spark, read_table(spark, d, "road_pages"), 1, table).collect()
     rows = {BP.flat(o) for _, o in BP.served_objects(pages, 1)}
     chains = BP.served(pages, 1)
-    complete = all(
-        all(k in pos for k in range(1, BP.chain_end(pos) + 1)) and not pos[BP.chain_end(pos)][1]["objekter"]
-        for pos in chains.values())
+    complete = all(BP.complete(pos) for pos in chains.values())
     ids = [r[0] for r in rows]
     ok = complete and None not in ids and len(ids) == len(set(ids)) and rows
     if ok:
@@ -72,8 +73,7 @@ def test_merge_runs_matches_python(spark, request, which):
     for run in sorted(runs):
         rows = {tuple(_norm(v) for v in BP.flat(o)) for _, o in BP.served_objects(pages, run)}
         chains = BP.served(pages, run)
-        complete = all(all(k in p for k in range(1, BP.chain_end(p) + 1)) and not p[BP.chain_end(p)][1]["objekter"]
-                       for p in chains.values())
+        complete = all(BP.complete(p) for p in chains.values())
         ids = [r[0] for r in rows]
         if not complete or None in ids or len(ids) != len(set(ids)):
             break
@@ -191,6 +191,32 @@ def test_dropped_year_is_closed_for_loading(spark, tmp_path, sf_mid):
     assert table.read().where("year = 2022").count() == 0
 
 
+def _page(run_id, page_no, ids, more, chain="all", speed=80, status=200):
+    # A response made up for the test, in the shape of the object API.
+    objects = [{"id": i, "egenskaper": [{"navn": "Fartsgrense", "verdi": speed}]} for i in ids]
+    body = json.dumps({"objekter": objects, "metadata": {"neste": {"href": f"u{page_no + 1}"} if more else {}}})
+    return (zlib.crc32(f"{run_id}{chain}{page_no}{status}".encode()), run_id, chain, page_no, f"u{page_no}",
+            dt.datetime(2026, 1, 1, page_no), status, body if status == 200 else None)
+
+
+def _pages(spark, *rows):
+    return spark.createDataFrame(rows, "fetch_id long, run_id int, chain string, page_no int, url string, fetched_at timestamp, http_status int, body string")
+
+
+def test_chain_ends_at_a_missing_link(spark, tmp_path):
+    table = SnapshotTable(spark, f"{_db(spark, tmp_path)}.speed_limits", str(tmp_path / "sl"))
+    ends = [_page(1, 1, [1], True), _page(1, 2, [2], False)]
+
+    def ids(*rows):
+        return sorted(r["nvdb_id"] for r in loads.ingest_run(spark, _pages(spark, *rows), 1, table).collect())
+
+    assert ids(*ends) == [1, 2]
+    assert ids(*ends, _page(1, 3, [3], True)) == [1, 2]  # what follows the end does not belong to the chain
+    assert ids(_page(1, 1, [1], True), _page(1, 2, [2], True), _page(1, 3, [], True)) == [1, 2]
+    assert ids(ends[0]) == ids(ends[1]) == ids(*ends, _page(1, 1, [], True, chain="b", status=500)) == []
+    assert sorted(r["nvdb_id"] for r in table.read().collect()) == [1, 2]
+
+
 def test_merge_stops_at_the_first_incomplete_run(spark, sf_mid):
     target = read_table(spark, sf_mid, "speed_limit_snapshot")
     pages = read_table(spark, sf_mid, "road_pages")
@@ -223,6 +249,16 @@ def test_load_stopped_before_its_log_is_finished_once(spark, tmp_path, sf_small,
     assert table.read().count() == stored
 
 
+def test_files_of_equal_names_in_subfolders_are_loaded_apart(spark, tmp_path, sf_small):
+    table, folder = _incident_table(spark, tmp_path, sf_small), tmp_path / "delivered"
+    for name, links in (("a/x.csv", (1, 2)), ("b/x.csv", (3, 4, 5)), ("b/c d/x+%.csv", (6,))):  # made up for the test
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(["veglenkesekvensid,year\n", *[f"{link},2024\n" for link in links]]))
+    rows = loads.load_incident_folder(spark, str(folder), table, str(tmp_path / "work")).collect()
+    assert sorted((r["file_name"], r["veglenkesekvensid"]) for r in rows) == [
+        ("a/x.csv", 1), ("a/x.csv", 2), ("b/c d/x+%.csv", 6), ("b/x.csv", 3), ("b/x.csv", 4), ("b/x.csv", 5)]
+
+
 def test_folder_is_loaded_once(spark, tmp_path, sf_small):
     table, work, folder = _incident_table(spark, tmp_path, sf_small), str(tmp_path / "work"), tmp_path / "delivered"
     before = table.read().count()

@@ -53,7 +53,7 @@ def test_page_chain_check(spark, case):
         assert g["failed"] == sum(1 for r in rows if B.parse_body(r) is None)
         positions = chains.get(key, {})
         if positions:
-            end = B.chain_end(positions)
+            end = B.chain_end(positions, B.no_objects)
             assert g["pages"] == end
             served_in = [positions[k] for k in range(1, end + 1) if k in positions]
             assert g["objects"] == sum(len(p["objekter"]) for _, p in served_in)
@@ -161,7 +161,7 @@ def test_run_summary(spark, case):
     d, pages = case
     got = {r["run_id"]: r for r in pr.run_summary(spark, d).collect()}
     for run in got:
-        ids = {B.flat(o)[0] for _, o in B.served_objects(pages, run)} - {None}
+        ids = {B.flat(o)[0] for _, o in B.served_objects(pages, run, B.no_objects)} - {None}
         assert got[run]["distinct_ids"] == len(ids)
         rows = [r for r in pages if r["run_id"] == run]
         assert got[run]["attempts"] == len(rows)
