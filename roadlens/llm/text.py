@@ -1,8 +1,8 @@
 """Whole texts of an Arrow column as byte arrays, their words, and 64-bit word hashes.
 
 A word is a run of bytes other than the six ASCII white-space characters (space, tab,
-line feed, vertical tab, form feed, carriage return), with A-Z lower-cased. A null text
-counts as empty.
+line feed, vertical tab, form feed, carriage return), or other than ``SIGNS`` where an
+operator asks for it, with A-Z lower-cased. A null text counts as empty.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: All ASCII characters but letters and digits.
+SIGNS = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -59,12 +61,15 @@ def text_slices(texts: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[int, in
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and for each text the index of its first word (plus the end)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and for each text the index of its first word (plus the end).
+
+    ``breaks`` tells for each byte value whether it separates words.
+    """
     n = len(data)
     if n == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    space = _SPACE[data]
+    space = breaks[data]
     border = np.zeros(n + 1, bool)
     border[offsets] = True
     inside = ~space
