@@ -52,6 +52,9 @@ VOTES, SHIFT = 3, 8
 #: Least share of a notice's word pairs that a copy covers, and most room it takes, in lengths of the notice.
 SHARE, ROOM = 0.7, 1.5
 
+#: Word pairs of all templates together that are copied to each executor. With more, the join shuffles.
+BROADCAST = 100_000
+
 
 def _pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word together with the next one, and the index of each text's first word (plus the end)."""
@@ -69,7 +72,8 @@ def _template_pairs(spark: SparkSession, names: Mapping[str, str], notices: Mapp
         if not pairs:
             raise ValueError(f"a template needs two words or more: {text!r}")
         rows += [(pair, place, label, is_name, len(pairs), number) for place, pair in enumerate(pairs)]
-    return spark.createDataFrame(rows, "pair long, place int, label string, is_name boolean, size int, template int")
+    table = spark.createDataFrame(rows, "pair long, place int, label string, is_name boolean, size int, template int")
+    return F.broadcast(table) if len(rows) <= BROADCAST else table
 
 
 def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
