@@ -1,4 +1,4 @@
-"""Planar length of line geometries given as WKT text."""
+"""Planar length of line geometries given as WKT text, and points along them."""
 
 from __future__ import annotations
 
@@ -26,3 +26,40 @@ def linestring_length(wkt: Column) -> Column:
     total = F.aggregate(steps, F.lit(0.0), lambda acc, s: acc + s)
     valid = (body != "") & (n >= 2) & F.forall(xy, lambda p: p["x"].isNotNull() & p["y"].isNotNull())
     return F.when(valid, total)
+
+
+def line_segments(wkt: Column) -> Column:
+    """The straight pieces of a WKT LINESTRING, with or without Z, for ``point_along``.
+
+    An array of structs with a piece's first point (``x``, ``y``) and the way to the next
+    one (``dx``, ``dy``). Anything else than a LINESTRING of two or more points with two
+    or three numbers each gives NULL.
+    """
+    body = F.regexp_extract(wkt, r"^\s*LINESTRING\s*Z?\s*\(([^()]*)\)\s*$", 1)
+    points = F.transform(F.split(body, ","), lambda p: F.transform(F.split(F.trim(p), r"\s+"), lambda v: v.try_cast("double")))
+    # A bad number is null, which a comparison with infinity turns into an invalid point, like an infinite or missing one.
+    valid = F.forall(points, lambda p: F.size(p).isin(2, 3) & F.coalesce(F.forall(p, lambda v: F.abs(v) < float("inf")), F.lit(False)))
+    pieces = F.transform(F.sequence(F.lit(0), F.size(points) - 2), lambda k: F.struct(
+        F.get(F.get(points, k), 0).alias("x"), F.get(F.get(points, k), 1).alias("y"),
+        (F.get(F.get(points, k + 1), 0) - F.get(F.get(points, k), 0)).alias("dx"),
+        (F.get(F.get(points, k + 1), 1) - F.get(F.get(points, k), 1)).alias("dy")))
+    return F.when(valid & (F.size(points) >= 2), pieces)
+
+
+def _length(piece: Column) -> Column:
+    return F.sqrt(piece["dx"] * piece["dx"] + piece["dy"] * piece["dy"])
+
+
+def point_along(pieces: Column, share: Column) -> Column:
+    """Point (struct of ``x`` and ``y``) at a share, from 0 to 1, of the length of a line given by ``line_segments``."""
+    whole = F.aggregate(pieces, F.lit(0.0), lambda done, piece: done + _length(piece))
+    start = F.struct(F.lit(0.0).alias("done"), F.lit(None).cast("struct<x:double,y:double>").alias("point"))
+
+    def walk(state: Column, piece: Column) -> Column:
+        length, rest = _length(piece), share * whole - state["done"]
+        # Rounding may leave a remainder at the end of the line, so each piece is clipped to its end and later ones replace it.
+        part = F.when(length > 0, F.least(rest / length, F.lit(1.0))).otherwise(0.0)
+        here = F.struct((piece["x"] + part * piece["dx"]).alias("x"), (piece["y"] + part * piece["dy"]).alias("y"))
+        return F.struct((state["done"] + length).alias("done"), F.when(state["point"].isNull() | (rest > 0), here).otherwise(state["point"]).alias("point"))
+
+    return F.when(pieces.isNotNull(), F.aggregate(pieces, start, walk)["point"])

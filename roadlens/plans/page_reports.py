@@ -230,6 +230,31 @@ def speed_limit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.col("sist_modifisert").alias("changed_at"), LINK, "vegkategori")
 
 
+def object_placements(objects: DataFrame) -> DataFrame:
+    """Usable placements of parsed objects on road links, with the flattened columns of their object.
+
+    Adds ``startposisjon``, ``sluttposisjon`` and ``placements`` (elements in the object's
+    own list); ``veglenkesekvensid`` is that of the placement.
+    """
+    flat = objects.select(*P.flat_columns(F.col("obj")), F.size("obj.lokasjon.stedfestinger").alias("placements"),
+                          F.explode("obj.lokasjon.stedfestinger").alias("p"))
+    placed = flat.withColumns({LINK: parse_whole_number(F.col("p.veglenkesekvensid"), "bigint"),
+                               "startposisjon": parse_double(F.col("p.startposisjon")),
+                               "sluttposisjon": parse_double(F.col("p.sluttposisjon"))}).drop("p")
+    return placed.dropna(subset=["nvdb_id", LINK, "startposisjon", "sluttposisjon"])
+
+
+def covered_incidents(placements: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Each incident with every placement on its link that covers its position, busy links salted over several tasks."""
+    def covers(objects: DataFrame, events: DataFrame):
+        return (objects["startposisjon"] <= events["relativ_posisjon"]) & (events["relativ_posisjon"] <= objects["sluttposisjon"])
+
+    events = (incidents.select("id", "year", LINK, "relativ_posisjon")
+              .where(F.col(LINK).isNotNull() & F.col("relativ_posisjon").isNotNull()))
+    joined = salted_link_join(placements, events, hot_links(events), events.sparkSession.sparkContext.defaultParallelism, condition=covers)
+    return joined.drop(placements[LINK])
+
+
 def positional_link_join(spark: SparkSession, tables_dir: str, run_id: int = 1) -> DataFrame:
     """Incidents matched to the object placements on their link whose span covers their position.
 
@@ -237,22 +262,7 @@ def positional_link_join(spark: SparkSession, tables_dir: str, run_id: int = 1)
     and filters the span inside the join, so no pair outside a link is ever formed.
     Busy links are salted over several tasks as in ``link_join``.
     """
-    objects = P.served_objects(_pages(spark, tables_dir), run_id)
-    columns = P.flat_columns(F.col("obj"))
-    flat = objects.select(columns[0], columns[8], F.explode(F.col("obj.lokasjon.stedfestinger")).alias("p"))
-    placements = flat.select(
-        "nvdb_id", parse_whole_number(F.col("p.veglenkesekvensid"), "bigint").alias(LINK),
-        parse_double(F.col("p.startposisjon")).alias("startposisjon"),
-        parse_double(F.col("p.sluttposisjon")).alias("sluttposisjon"), "fartsgrense",
-    ).where(F.col("nvdb_id").isNotNull() & F.col(LINK).isNotNull()
-            & F.col("startposisjon").isNotNull() & F.col("sluttposisjon").isNotNull()).distinct()
-    incidents = (read_table(spark, tables_dir, "incident_store")
-                 .select("id", "year", LINK, "relativ_posisjon")
-                 .where(F.col(LINK).isNotNull() & F.col("relativ_posisjon").isNotNull()))
-    def covers(objects: DataFrame, events: DataFrame):
-        return (objects["startposisjon"] <= events["relativ_posisjon"]) & (events["relativ_posisjon"] <= objects["sluttposisjon"])
-
-    n = spark.sparkContext.defaultParallelism
-    joined = salted_link_join(placements, incidents, hot_links(incidents), n, condition=covers)
-    return joined.select("id", "year", incidents[LINK].alias(LINK), "relativ_posisjon", "nvdb_id",
-                         "startposisjon", "sluttposisjon", "fartsgrense")
+    placements = object_placements(P.served_objects(_pages(spark, tables_dir), run_id)).select(
+        "nvdb_id", LINK, "startposisjon", "sluttposisjon", "fartsgrense").distinct()
+    joined = covered_incidents(placements, read_table(spark, tables_dir, "incident_store"))
+    return joined.select("id", "year", LINK, "relativ_posisjon", "nvdb_id", "startposisjon", "sluttposisjon", "fartsgrense")
