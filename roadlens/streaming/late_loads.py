@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions import utc_year
+from roadlens.schemas import CATEGORY_LABELS
 from roadlens.streaming.incident_report import LINK, objects_per_link_label
 
-LOADS_PER_DAY_SQL = """
+LOADS_PER_DAY_SQL = f"""
 SELECT date_trunc('day', i.created_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
        (date_trunc('day', i.created_at AT TIME ZONE 'UTC') + INTERVAL 1 DAY) AT TIME ZONE 'UTC' AS window_end,
-       coalesce(map {'E': 'Europaveg', 'F': 'Fylkesveg', 'K': 'Kommunal veg', 'P': 'Privat veg', 'R': 'Riksveg', 'S': 'Skogsveg'}[s.vegkategori],
-                s.vegkategori) AS vegkategori,
+       coalesce(map {CATEGORY_LABELS}[s.vegkategori], s.vegkategori) AS vegkategori,
        COUNT(*) AS incidents, COUNT(*) FILTER (year(i.created_at AT TIME ZONE 'UTC') > i.year) AS late
 FROM speed_limit_snapshot s JOIN incident_store i ON s.veglenkesekvensid = i.veglenkesekvensid
 WHERE s.vegkategori IS NOT NULL AND i.year IS NOT NULL GROUP BY 1, 2, 3

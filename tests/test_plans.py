@@ -4,6 +4,7 @@ import contextlib
 import io
 import uuid
 
+from roadlens.operators import csv_lines as C
 from roadlens.plans import link_reports as lr
 from roadlens.plans import page_reports as pr
 from roadlens.plans import table_reports as tr
@@ -58,3 +59,11 @@ def test_year_filter_prunes_incident_partitions(spark, sf_mid, tmp_path):
                                  rows=read_table(spark, sf_mid, "incident_store").select(*INCIDENT_COLUMNS))
     text = plan(table.read().where("year = 2024"))
     assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text
+
+
+def test_csv_lines_are_not_moved_to_parse_them(spark, sf_mid):
+    lines = C.distinct_lines(read_table(spark, sf_mid, "incident_csv"))
+    text = plan(C.parse_lines(lines))
+    assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
+    twice = lines.unionByName(lines.limit(5))
+    assert C.distinct_lines(twice).count() == lines.count()

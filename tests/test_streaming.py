@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from roadlens.plans import link_reports, page_reports
 from roadlens.session import read_table
-from roadlens.streaming import incident_report, load_windows, page_ingest
-from tests.compare import _norm
+from roadlens.streaming import incident_report, late_loads, load_windows, page_ingest
+from tests.compare import _norm, assert_same
 
 
 def rows(df):
@@ -33,6 +33,13 @@ def test_stream_incident_report_equals_batch(spark, sf_mid, tmp_path):
     assert rows(incident_report.read_result(spark, out)) == rows(link_reports.incident_counts(spark, sf_mid))
 
 
+def test_daily_counts_with_late_loads(spark, sf_mid, tmp_path):
+    speed, out = read_table(spark, sf_mid, "speed_limit_snapshot"), str(tmp_path / "out")
+    run_in_two_halves(spark, read_table(spark, sf_mid, "incident_store"), "rand_float", str(tmp_path / "land"),
+                      lambda s: late_loads.start(s, speed, str(tmp_path / "ck"), out))
+    assert_same(late_loads.read_result(spark, out), sf_mid, late_loads.LOADS_PER_DAY_SQL)
+
+
 def test_stream_page_ingest_equals_latest_versions(spark, sf_mid, tmp_path):
     pages = read_table(spark, sf_mid, "road_pages")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
