@@ -14,9 +14,10 @@ import argparse
 import sys
 
 from roadlens.plans import (
-    incident_files, link_reports, loads, network, page_reports, sql_access, table_reports,
+    along_links, incident_files, link_reports, network, page_reports, sql_access, table_reports,
 )
 from roadlens.session import build_session
+from roadlens.sources import link_tables
 
 JOBS = {
     "incident_report": link_reports.incident_report,
@@ -70,7 +71,10 @@ JOBS = {
     "parse_incident_csv": incident_files.parse_incident_csv,
     "validate_incident_files": incident_files.validate_incident_files,
     "incident_row_violations": incident_files.incident_row_violations,
-    "link_lookup": loads.link_lookup,
+    "link_lookup": link_tables.link_lookup,
+    "incident_black_spots": along_links.incident_black_spots,
+    "incident_points": along_links.incident_points,
+    "limit_change_effect": along_links.limit_change_effect,
     "ad_hoc_sql": sql_access.ad_hoc_sql,
 }
 

@@ -78,6 +78,26 @@ def link_pairs(speed_limits: DataFrame, incidents: DataFrame, hot_share: float =
                          "relativ_posisjon", "vegvedlikehold", "year")
 
 
+def stored_link_pairs(speed_limits: DataFrame, incidents: DataFrame, hot_share: float = 0.01, max_broadcast: int = 100_000) -> DataFrame:
+    """The pairs of ``link_pairs`` for two tables stored by link with equally many buckets, without moving their rows.
+
+    Matching buckets are joined where they lie. One bucket would hold all of a busy link,
+    so the objects on busy links are sent to the incidents instead, up to
+    ``max_broadcast`` of them; with more, the busy links are joined as in ``link_pairs``.
+    """
+    hot = hot_links(incidents, hot_share)
+    objects = speed_limits.select("nvdb_id", LINK, "vegkategori", "fartsgrense")
+    events = incidents.select(LINK, "relativ_posisjon", "vegvedlikehold", "year")
+    busy = F.col(LINK).isin(hot)
+    pairs = objects.where(~busy).join(events.where(~busy), LINK).select(*JOIN_COLUMNS)
+    if not hot:
+        return pairs
+    busy_objects, busy_events = objects.where(busy), events.where(busy)
+    if busy_objects.limit(max_broadcast + 1).count() > max_broadcast:
+        return pairs.unionByName(link_pairs(busy_objects, busy_events, hot_share))
+    return pairs.unionByName(busy_events.join(F.broadcast(busy_objects), LINK).select(*JOIN_COLUMNS))
+
+
 def _named(keys: dict[str, Column] | Sequence[str]) -> dict[str, Column]:
     if isinstance(keys, dict):
         return dict(keys)

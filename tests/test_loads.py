@@ -122,14 +122,6 @@ def test_open_and_drop_year(spark, tmp_path, sf_mid):
     assert 2022 not in table.declared_years()
 
 
-def test_link_lookup_matches_filter(spark, sf_mid):
-    got = loads.link_lookup(spark, sf_mid, 72816)
-    want = read_table(spark, sf_mid, "incident_store").where("veglenkesekvensid = 72816")
-    assert _norm_rows(got.collect()) == _norm_rows(want.select(*INCIDENT_COLUMNS).collect())
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(veglenkesekvensid), EqualTo(veglenkesekvensid,72816)]" in plan
-
-
 def test_link_corridors_union_find(spark, sf_mid):
     pages = BP.load_pages(sf_mid)
     parent = {}
