@@ -1,9 +1,10 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Labels start as the node ids. Each round, every node takes the smallest label among
-itself and its neighbours, then jumps to the label of that label (pointer jumping),
-which shortens long chains quickly. The state is written out every round so the
-lineage does not grow with the number of rounds. Only joins and aggregates are used.
+Each node starts with the smallest id among itself and its neighbours. Each round, it
+takes the smallest label among itself and its neighbours, then jumps to the label that
+this label's own node had (pointer jumping), which shortens long chains quickly. The state
+is written out every round so the lineage does not grow with the number of rounds, and
+tells by itself whether anything changed. Only joins and aggregates are used.
 """
 
 from __future__ import annotations
@@ -23,20 +24,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ensure_checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "components-edges")
-    labels = materialize(nodes.select("node").distinct().select("node", F.col("node").alias("component")),
-                         "components-labels")
+
+    def lower(labels: DataFrame, near: DataFrame) -> DataFrame:
+        return (labels.join(near, "node", "left").withColumn("old", F.col("component"))
+                .withColumn("component", F.least("component", F.coalesce("near", "component"))).drop("near"))
+
+    def written(labels: DataFrame) -> DataFrame:
+        return materialize(labels.select("node", "component", (F.col("component") != F.col("old")).alias("changed")), "components-labels")
+
+    labels = written(lower(nodes.select("node").distinct().withColumn("component", F.col("node")),
+                           both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("near"))))
     for _ in range(max_rounds):
-        neighbour = (both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("component", "c"), "dst")
-                     .groupBy(F.col("src").alias("node")).agg(F.min("c").alias("nc")))
-        step = (labels.join(neighbour, "node", "left")
-                .select("node", F.least("component", F.coalesce("nc", "component")).alias("component")))
-        jump = (step.join(step.select(F.col("node").alias("component"), F.col("component").alias("jc")), "component", "left")
-                .select("node", F.least("component", F.coalesce("jc", "component")).alias("component")))
-        jump = materialize(jump, "components-labels")
-        changed = jump.join(labels.withColumnRenamed("component", "old"), "node").where(F.col("component") != F.col("old"))
-        labels = jump
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels
+        if labels.where("changed").isEmpty():
+            return labels.select("node", "component")
+        near = (both.join(labels.select(F.col("node").alias("dst"), "component"), "dst")
+                .groupBy(F.col("src").alias("node")).agg(F.min("component").alias("near")))
+        step = lower(labels.select("node", "component"), near)
+        # Labels that are their own component lead nowhere.
+        jumps = labels.where("node <> component").select(F.col("node").alias("component"), F.col("component").alias("further"))
+        labels = written(step.join(jumps, "component", "left").select("node", "old", F.least("component", F.coalesce("further", "component")).alias("component")))
+    raise RuntimeError("connected components did not converge")
