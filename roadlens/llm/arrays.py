@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 
+_LIBC = ctypes.CDLL(None)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system at the end of a task, as its Python worker stays for others."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_LIBC, "malloc_trim"):
+        _LIBC.malloc_trim(0)
+
 
 def pack(numbers: np.ndarray) -> bytes:
     """Compress an array, with bytes of equal rank next to each other."""

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadlens.llm.arrays import release_memory
 from roadlens.llm.text import mix, text_slices, word_hashes
 from roadlens.operators.components import connected_components
 from roadlens.session import materialize, read_table
@@ -84,6 +85,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             labels.append(_labels(own) if len(own) else [])
         yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                                pa.array(labels, pa.list_(pa.binary()))], names=["doc_id", "n_shingles", "set_key", "labels"])
+    release_memory()
 
 
 def _least_depth(percent: int) -> int:
@@ -118,6 +120,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 common = len(np.intersect1d(one, other, assume_unique=True))
                 good.append(100 * common >= percent * (len(one) + len(other) - common))
             yield pa.record_batch([batch.column(0), batch.column(1)], names=["src", "dst"]).filter(pa.array(good, pa.bool_()))
+        release_memory()
 
     both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b"))
@@ -184,6 +187,19 @@ def _search_runs(members: DataFrame, texts: DataFrame, percent: int) -> DataFram
             .applyInArrow(lambda tile: _tile_links(tile, percent), "src long, dst long"))
 
 
+def _join_groups(labels: DataFrame | None, nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """Components after new links. Once there are some, only those that a link joins are looked at."""
+    if labels is None:
+        return connected_components(nodes, found)
+    side = lambda end: labels.select(F.col("node").alias(f"{end}_node"), F.col("component").alias(f"{end}_component"))
+    joined = materialize(found.join(side("src"), F.col("src") == F.col("src_node")).join(side("dst"), F.col("dst") == F.col("dst_node"))
+                         .where("src_component <> dst_component").select(F.col("src_component").alias("src"), F.col("dst_component").alias("dst")).distinct(),
+                         "joined-groups")
+    moved = connected_components(joined.select(F.explode(F.array("src", "dst")).alias("node")), joined)
+    moved = moved.where("node <> component").select(F.col("node").alias("component"), F.col("component").alias("further"))
+    return materialize(labels.join(moved, "component", "left").select("node", F.coalesce("further", "component").alias("component")), "near-labels")
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
 
@@ -210,7 +226,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc
     texts = materialize(texts.join(nodes, texts["doc_id"] == nodes["node"], "left_semi"), "near-texts")
 
     links = labels = None
-    for width in (1, 4, 16, None):  # the most alike first; the last round takes every pair that is left
+    for width in (2, None):  # the most alike first; the last round takes every pair that is left
         best = Window.partitionBy("end").orderBy(F.desc("shared"), "a", "b")
         chosen = open_pairs
         if width:
@@ -219,7 +235,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc
         chosen = materialize(chosen.select("a", "b"), "chosen-pairs")
         found = materialize(_confirm(chosen, texts, percent), "near-links")
         links = found if links is None else links.unionByName(found)
-        labels = connected_components(nodes, links)
+        labels = _join_groups(labels, nodes, found)
         if not width:
             break
         side = lambda end: labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
@@ -232,7 +248,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc
         found = materialize(search(_open_runs(members, labels)), "near-links")
         if not found.isEmpty():
             links = links.unionByName(found)
-            labels = connected_components(nodes, links)
+            labels = _join_groups(labels, nodes, found)
     groups = materialize(sets.join(labels, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id")), "near-groups")
     return (signed.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
@@ -240,9 +256,12 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """The rows of ``docs`` without those that ``group_near_duplicates`` does not keep."""
+    """The rows of ``docs`` without those that ``group_near_duplicates`` does not keep.
+
+    Rows with a null id, or a null or empty text, stay. An empty table gives no rows.
+    """
     lost = materialize(group_near_duplicates(docs, percent).where("not kept").select("doc_id").distinct(), "near-copies")
-    return docs.join(lost, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(lost, "doc_id", "left_anti").select(*[f"`{name}`" for name in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

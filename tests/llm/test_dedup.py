@@ -79,7 +79,7 @@ def test_near_groups_of_odd_rows(odd, empty):
     assert len(found) == odd.count()
     assert {(row.doc_id, row.component_id, row.kept) for row in found} == {
         (None, None, True), (1, 1, True), (2, 2, True), (3, 3, True), (4, 3, False), (5, 5, True), (6, 6, True), (7, 7, True)}
-    assert near_dedup.drop_near_duplicates(empty).count() == 0
+    assert near_dedup.drop_near_duplicates(empty.withColumnRenamed("size", "a.b")).columns[-1] == "a.b"
 
 
 def test_vector_groups_equal_those_of_all_pairs(spark):
