@@ -37,7 +37,7 @@ RULES = (
     Rule("assign", r"""(?i:(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 1, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("key_block", r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY-----"),
+    Rule("key_block", r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----"),
 )
 
 FINDING = "array<struct<start:int,place:int,kind:string,end:int>>"
