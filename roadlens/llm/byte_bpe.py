@@ -7,6 +7,7 @@ folded once and documents look their words up.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm.arrays import ragged, unpack
+from roadlens.llm.arrays import ragged, release_memory, unpack
 from roadlens.llm.pretokens import pack_blocks, read_numbers, with_word_numbers
 from roadlens.session import read_table
 
@@ -58,6 +59,13 @@ def _piece_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.nd
     return np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
+def _hash_runs(codes: np.ndarray, ends: np.ndarray, table: tuple[np.ndarray, np.ndarray, np.ndarray], cut: int = 0) -> pa.Array:
+    """SHA-256 of the pieces of each run of codes, without the last ``cut`` bytes. ``ends`` begins with 0."""
+    flat, starts, lengths = table
+    runs = [ragged(flat, starts[codes[a:b]], lengths[codes[a:b]]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+    return pa.array([hashlib.sha256(run[:len(run) - cut] if len(run) else b"").hexdigest() for run in runs], pa.string())
+
+
 def _join_pieces(ids: pa.ListArray, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.Array:
     flat, starts, lengths = table
     own = [one.values.to_numpy() if one.is_valid else None for one in ids]
@@ -75,15 +83,20 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     return join_pieces(ids)
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
+           with_ids: bool = True, with_hashes: bool = False) -> DataFrame:
     """``doc_id`` and token ``ids`` of every row, without special tokens.
 
-    ``decoded`` adds the bytes that the ids decode to, for a check in the same pass.
+    ``with_hashes`` adds ``n_tokens`` and the SHA-256 of the ids, written as decimal
+    numbers between commas, and of the bytes that they decode to. ``with_ids=False``
+    leaves out the ids themselves.
     A null or empty text has no ids. Null and repeated ids of rows are returned like
     others, an empty table gives no rows, and other columns are not read.
     """
 
-    table = _piece_table(ranks) if decoded else None
+    if with_hashes:
+        pieces = _piece_table(ranks)
+        numbers = _piece_table({f"{rank},".encode(): rank for rank in ranks.values()})
 
     def numbers_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [merge_word(word.encode(), ranks) for word in words]
@@ -101,13 +114,19 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                     last = max(first + 1, int(np.searchsorted(ends, start + (1 << 20), "right")))
                     own = codes[start:ends[last - 1]]
                     cuts = np.concatenate([[0], np.cumsum(lengths[own])])[np.concatenate([[0], ends[first:last] - start])]
-                    ids = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ragged(flat, starts[own], lengths[own]).astype(np.int32)))
-                    more = {"decoded": _join_pieces(ids, table)} if decoded else {}
-                    yield pa.RecordBatch.from_pydict({"doc_id": doc_ids.values[first:last], "ids": ids} | more)
+                    ids = ragged(flat, starts[own], lengths[own])
+                    found = {"doc_id": doc_ids.values[first:last]}
+                    if with_ids:
+                        found["ids"] = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ids.astype(np.int32)))
+                    if with_hashes:
+                        found |= {"n_tokens": pa.array(np.diff(cuts)), "ids_sha256": _hash_runs(ids, cuts, numbers, 1), "decoded_sha256": _hash_runs(ids, cuts, pieces)}
+                    yield pa.RecordBatch.from_pydict(found)
                     first = last
+        release_memory()
 
+    columns = ["doc_id long"] + ["ids array<int>"] * with_ids + ["n_tokens long, ids_sha256 string, decoded_sha256 string"] * with_hashes
     blocks = with_word_numbers(pack_blocks(docs, False, (), id_col, text_col), numbers_of)
-    return blocks.select("doc_id", "n_codes", "codes", "order", "answers").mapInArrow(look_up, "doc_id long, ids array<int>" + ", decoded binary" * decoded)
+    return blocks.select("doc_id", "n_codes", "codes", "order", "answers").mapInArrow(look_up, ", ".join(columns))
 
 
 def round_trip(docs: DataFrame, rank_file: str, with_ids: bool = False) -> DataFrame:
@@ -115,12 +134,7 @@ def round_trip(docs: DataFrame, rank_file: str, with_ids: bool = False) -> DataF
 
     ``with_ids`` adds the ``ids`` themselves.
     """
-    ranks = read_ranks(rank_file)
-    return encode(docs, ranks, decoded=True).select(
-        *["ids"] * with_ids,
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode(docs, read_ranks(rank_file), with_ids=with_ids, with_hashes=True)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

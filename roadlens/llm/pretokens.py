@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.arrays import pack, ragged, unpack
+from roadlens.llm.arrays import pack, ragged, release_memory, unpack
 from roadlens.session import materialize
 
 #: How byte-level tokenizers cut texts into words.
@@ -69,9 +69,15 @@ def pack_blocks(docs: DataFrame, distinct: bool, kept_whole: tuple[str, ...] = (
 
         def close() -> pa.RecordBatch:
             ids, sizes, codes, counts = zip(*rows, strict=True)
-            order, lists = _bucket_lists(list(index))
-            values = [int(np.random.default_rng().integers(1 << 62)), ids, sizes, [len(x) for x in codes],
-                      pack(np.concatenate(codes)), pack(np.concatenate(counts).astype(np.uint32)) if distinct else None, pack(order), lists]
+            lengths, words, codes = [len(x) for x in codes], list(index), np.concatenate(codes)
+            if not distinct:  # small numbers for frequent words pack well
+                by_count = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
+                places = np.empty(len(words), np.uint32)
+                places[by_count] = np.arange(len(words))
+                words, codes = [words[k] for k in by_count], places[codes]
+            order, lists = _bucket_lists(words)
+            values = [int(np.random.default_rng().integers(1 << 62)), ids, sizes, lengths, pack(codes),
+                      pack(np.concatenate(counts).astype(np.uint32)) if distinct else None, pack(order), lists]
             return pa.record_batch([pa.array([x], field.type) for x, field in zip(values, _BLOCK, strict=True)], schema=_BLOCK)
 
         for batch in batches:
@@ -91,7 +97,7 @@ def pack_blocks(docs: DataFrame, distinct: bool, kept_whole: tuple[str, ...] = (
                     rows, chars, index = [], 0, defaultdict(count().__next__)
         if rows:
             yield close()
-        pa.default_memory_pool().release_unused()  # the worker stays for other tasks
+        release_memory()
 
     types = ("block long, doc_id array<long>, n_bytes array<long>, n_codes array<int>, codes binary, counts binary, "
              "order binary, lists array<struct<bucket: long, words: binary>>")

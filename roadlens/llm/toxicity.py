@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.llm.arrays import release_memory
 from roadlens.session import materialize, read_table
 
 #: Lengths of the n-grams, and the bits of their hashes.
@@ -92,6 +93,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 10_000, steps: int = 6
         for batch in batches:
             yield pa.record_batch([batch.column(0), pa.array([ngrams(text.as_py()).tobytes() for text in batch.column(1)], pa.binary())],
                                   names=["label", "features"])
+        release_memory()
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, toxic = [], []
@@ -100,6 +102,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 10_000, steps: int = 6
             features += [np.frombuffer(own.as_buffer(), np.uint32) for own in batch.column(1)]  # views, no copies
         model = _fit(features, np.array(toxic, float), steps, rate, penalty)
         yield pa.record_batch([pa.array([model.weights.tobytes()]), pa.array([model.intercept])], names=["weights", "intercept"])
+        del features, batch
+        release_memory()
 
     sample = materialize(rows.mapInArrow(extract, "label int, features binary"), "toxicity-sample")
     found = sample.repartition(1).mapInArrow(fit, "weights binary, intercept double").collect()
@@ -110,9 +114,11 @@ def toxicity(text: Column, model: Model) -> Column:
     """How likely a text is toxic, from 0 to 1. A null or empty text has a score too."""
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        odds = np.array([model.weights[ngrams(one.as_py())].sum(dtype=float) for one in texts]) + model.intercept
-        return pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            odds = np.array([model.weights[ngrams(one.as_py())].sum(dtype=float) for one in texts]) + model.intercept
+            yield pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
+        release_memory()
 
     return score(text)
 
