@@ -70,11 +70,6 @@ def pack_blocks(docs: DataFrame, distinct: bool, kept_whole: tuple[str, ...] = (
         def close() -> pa.RecordBatch:
             ids, sizes, codes, counts = zip(*rows, strict=True)
             lengths, words, codes = [len(x) for x in codes], list(index), np.concatenate(codes)
-            if not distinct:  # small numbers for frequent words pack well
-                by_count = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
-                places = np.empty(len(words), np.uint32)
-                places[by_count] = np.arange(len(words))
-                words, codes = [words[k] for k in by_count], places[codes]
             order, lists = _bucket_lists(words)
             values = [int(np.random.default_rng().integers(1 << 62)), ids, sizes, lengths, pack(codes),
                       pack(np.concatenate(counts).astype(np.uint32)) if distinct else None, pack(order), lists]
