@@ -1,7 +1,8 @@
 """Byte-level BPE: encoding by ranked merges over distinct words, and decoding.
 
-The merges of a word depend on its bytes alone, so each distinct word of the corpus is
-folded once and documents look their words up.
+The merges of a word depend on its bytes alone, so a task folds each distinct word that
+it meets once, and looks it up from then on. Texts are encoded where they are read:
+nothing is shuffled or written between.
 """
 
 from __future__ import annotations
@@ -9,19 +10,23 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm.arrays import ragged, release_memory, unpack
-from roadlens.llm.pretokens import pack_blocks, read_numbers, with_word_numbers
+from roadlens.llm.arrays import ragged, release_memory
+from roadlens.llm.pretokens import SPLIT_PATTERN
 from roadlens.session import read_table
 
+#: A task forgets its words beyond so many and folds them anew, and passes rows on at so many ids, both for memory alone.
+MOST_WORDS, MOST_IDS = 1 << 19, 1 << 20
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token ids by their bytes, from a file of base64 tokens and ranks."""
@@ -50,6 +55,26 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[begin:end]] for begin, end in enumerate(ends) if end]
 
 
+class WordIds(dict):
+    """Numbers of the distinct words met so far; the ids of a new word are added to those of the others."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks, self.ids, self.ends = ranks, array("I"), array("q", [0])
+
+    def __missing__(self, word: str) -> int:
+        self.ids.extend(merge_word(word.encode(), self.ranks))
+        self.ends.append(len(self.ids))
+        number = self[word] = len(self.ends) - 2
+        return number
+
+    def look_up(self, words: list[str]) -> np.ndarray:
+        """The ids of all words, one after the other."""
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        ends = np.frombuffer(self.ends, np.int64)
+        return ragged(np.frombuffer(self.ids, np.uint32), ends[numbers], ends[numbers + 1] - ends[numbers]) if len(numbers) else np.zeros(0, np.uint32)
+
+
 def _piece_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of all tokens by id in one array, where each starts and its length."""
     pieces = [b""] * (max(ranks.values()) + 1)
@@ -59,11 +84,11 @@ def _piece_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.nd
     return np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
-def _hash_runs(codes: np.ndarray, ends: np.ndarray, table: tuple[np.ndarray, np.ndarray, np.ndarray], cut: int = 0) -> pa.Array:
-    """SHA-256 of the pieces of each run of codes, without the last ``cut`` bytes. ``ends`` begins with 0."""
+def _hash(codes: np.ndarray, table: tuple[np.ndarray, np.ndarray, np.ndarray], cut: int = 0) -> str:
+    """SHA-256 of the pieces of all codes, without the last ``cut`` bytes."""
     flat, starts, lengths = table
-    runs = [ragged(flat, starts[codes[a:b]], lengths[codes[a:b]]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-    return pa.array([hashlib.sha256(run[:len(run) - cut] if len(run) else b"").hexdigest() for run in runs], pa.string())
+    joined = ragged(flat, starts[codes], lengths[codes])
+    return hashlib.sha256(joined[:max(0, len(joined) - cut)]).hexdigest()
 
 
 def _join_pieces(ids: pa.ListArray, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.Array:
@@ -94,39 +119,40 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     others, an empty table gives no rows, and other columns are not read.
     """
 
+    columns = ["doc_id long"] + ["ids array<int>"] * with_ids + ["n_tokens long, ids_sha256 string, decoded_sha256 string"] * with_hashes
     if with_hashes:
         pieces = _piece_table(ranks)
         numbers = _piece_table({f"{rank},".encode(): rank for rank in ranks.values()})
 
-    def numbers_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [merge_word(word.encode(), ranks) for word in words]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(own) for own in ids])
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def as_batch(doc_ids: pa.Array, found: list[np.ndarray], hashes: list[tuple[str, str]]) -> pa.RecordBatch:
+        sizes = np.array([len(own) for own in found])
+        batch = {"doc_id": doc_ids}
+        if with_ids:
+            batch["ids"] = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)),
+                                                    pa.array(np.concatenate(found).astype(np.int32)))
+        if with_hashes:
+            of_ids, of_bytes = zip(*hashes, strict=True)
+            batch |= {"n_tokens": pa.array(sizes), "ids_sha256": pa.array(of_ids), "decoded_sha256": pa.array(of_bytes)}
+        return pa.RecordBatch.from_pydict(batch)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, words = regex.compile(SPLIT_PATTERN).findall, WordIds(ranks)
         for batch in batches:
-            for row in range(batch.num_rows):
-                doc_ids, sizes, codes, order, answers = (column[row] for column in batch.columns)
-                sizes, codes = sizes.values.to_numpy().astype(np.int64), unpack(codes.as_py(), np.uint32)
-                flat, starts, lengths = read_numbers(order, answers)
-                ends, first = np.cumsum(sizes), 0
-                while first < len(sizes):  # some documents at a time, for memory
-                    start = ends[first] - sizes[first]
-                    last = max(first + 1, int(np.searchsorted(ends, start + (1 << 20), "right")))
-                    own = codes[start:ends[last - 1]]
-                    cuts = np.concatenate([[0], np.cumsum(lengths[own])])[np.concatenate([[0], ends[first:last] - start])]
-                    ids = ragged(flat, starts[own], lengths[own])
-                    found = {"doc_id": doc_ids.values[first:last]}
-                    if with_ids:
-                        found["ids"] = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ids.astype(np.int32)))
-                    if with_hashes:
-                        found |= {"n_tokens": pa.array(np.diff(cuts)), "ids_sha256": _hash_runs(ids, cuts, numbers, 1), "decoded_sha256": _hash_runs(ids, cuts, pieces)}
-                    yield pa.RecordBatch.from_pydict(found)
-                    first = last
+            found, hashes, first, n_ids = [], [], 0, 0
+            for row, text in enumerate(batch.column(1), 1):
+                ids = words.look_up(split(text.as_py() or ""))
+                found.append(ids)
+                if with_hashes:
+                    hashes.append((_hash(ids, numbers, 1), _hash(ids, pieces)))
+                n_ids += len(ids)
+                if n_ids >= MOST_IDS or row == batch.num_rows:
+                    yield as_batch(batch.column(0)[first:row], found, hashes)
+                    found, hashes, first, n_ids = [], [], row, 0
+                if len(words) > MOST_WORDS:
+                    words = WordIds(ranks)
         release_memory()
 
-    columns = ["doc_id long"] + ["ids array<int>"] * with_ids + ["n_tokens long, ids_sha256 string, decoded_sha256 string"] * with_hashes
-    blocks = with_word_numbers(pack_blocks(docs, False, (), id_col, text_col), numbers_of)
-    return blocks.select("doc_id", "n_codes", "codes", "order", "answers").mapInArrow(look_up, ", ".join(columns))
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, ", ".join(columns))
 
 
 def round_trip(docs: DataFrame, rank_file: str, with_ids: bool = False) -> DataFrame:
