@@ -42,7 +42,7 @@ def ngrams(text: str | None) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
-def _fit(features: list[np.ndarray], toxic: np.ndarray, steps: int, rate: float, penalty: float) -> Model:
+def _fit(features: list[np.ndarray], toxic: np.ndarray, steps: int, rate: float, penalty: float, least_texts: int, least_ratio: float) -> Model:
     """Fit to the n-grams of each text; the list is used up."""
     size = 1 << BITS
     n, positive = len(toxic), toxic.sum()
@@ -52,8 +52,7 @@ def _fit(features: list[np.ndarray], toxic: np.ndarray, steps: int, rate: float,
     for own, label in zip(features, toxic.astype(int), strict=True):
         counts[label, own] += 1
     ratio = np.log((counts[1] + 1) / (positive + 2)) - np.log((counts[0] + 1) / (n - positive + 2))
-    # An n-gram of a few texts or as frequent in both classes tells nothing; without them a step is fast.
-    ratio[(counts.sum(axis=0) < 3) | (np.abs(ratio) < 0.5)] = 0
+    ratio[(counts.sum(axis=0) < least_texts) | (np.abs(ratio) < least_ratio)] = 0
     used = np.flatnonzero(ratio)
     places = np.full(size, -1, np.int32)
     places[used] = np.arange(len(used))
@@ -77,11 +76,13 @@ def _fit(features: list[np.ndarray], toxic: np.ndarray, steps: int, rate: float,
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = 10_000, steps: int = 60, rate: float = 0.01, penalty: float = 1e-6,
-          id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
+          least_texts: int = 3, least_ratio: float = 0.5, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
     """Fit the classifier on documents that ``labels`` marks with 0 or 1.
 
     At most ``most`` labelled ids are used, chosen by a hash of the id, so one task can
-    hold them. Rows without an id or label are left out. With labels of one class only,
+    hold them. The classifier uses the n-grams that occur in ``least_texts`` of them and
+    whose log-count ratio is ``least_ratio`` or more either way: rare n-grams and those as
+    frequent in both classes add time and noise. Rows without an id or label are left out. With labels of one class only,
     or none, every text gets the same score.
     """
     chosen = (labels.select(F.col(id_col).alias("labelled"), F.col(label_col).cast("int").alias("label")).dropna()
@@ -100,7 +101,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 10_000, steps: int = 6
         for batch in batches:
             toxic += batch.column(0).to_pylist()
             features += [np.frombuffer(own.as_buffer(), np.uint32) for own in batch.column(1)]  # views, no copies
-        model = _fit(features, np.array(toxic, float), steps, rate, penalty)
+        model = _fit(features, np.array(toxic, float), steps, rate, penalty, least_texts, least_ratio)
         yield pa.record_batch([pa.array([model.weights.tobytes()]), pa.array([model.intercept])], names=["weights", "intercept"])
         del features, batch
         release_memory()
