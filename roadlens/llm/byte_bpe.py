@@ -13,6 +13,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ from roadlens.session import read_table
 
 #: A task forgets its words beyond so many and folds them anew, and passes rows on at so many ids, both for memory alone.
 MOST_WORDS, MOST_IDS = 1 << 19, 1 << 20
+#: Bytes from which a heap finds the next pair of a word faster than a look at all pairs.
+LONG_WORD = 100
+_NONE = 1 << 40
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -38,6 +42,20 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one word: neighbouring pieces merge, the pair of lowest rank first, the leftmost of equals."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) >= LONG_WORD:
+        return _merge_long_word(word, ranks)
+    cuts = list(range(len(word) + 1))
+    pairs = [ranks.get(word[i:i + 2], _NONE) for i in cuts[:-2]]
+    while pairs and (lowest := min(pairs)) < _NONE:
+        at = pairs.index(lowest)
+        del pairs[at], cuts[at + 1]
+        for left in (at - 1, at):
+            if 0 <= left < len(pairs):
+                pairs[left] = ranks.get(word[cuts[left]:cuts[left + 2]], _NONE)
+    return [ranks[word[begin:end]] for begin, end in pairwise(cuts)]
+
+
+def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     n = len(word)
     ends = list(range(1, n + 1))  # end of the piece that begins at each place; 0 once it is merged away
     before = list(range(-1, n))
