@@ -14,7 +14,8 @@ import argparse
 import sys
 
 from roadlens.plans import (
-    along_links, incident_files, link_reports, network, page_reports, sql_access, table_reports,
+    along_links, enrichment, incident_export, incident_files, link_reports, map_clusters, network, page_reports, past_reports, sql_access,
+    table_reports,
 )
 from roadlens.session import build_session
 from roadlens.sources import link_tables
@@ -66,6 +67,10 @@ JOBS = {
     "object_version_history": page_reports.object_version_history,
     "speed_limit_changes": page_reports.speed_limit_changes,
     "positional_link_join": page_reports.positional_link_join,
+    "incident_map_clusters": map_clusters.incident_map_clusters,
+    "enriched_incidents": enrichment.enriched_incidents,
+    "incident_report_as_of": past_reports.incident_report_as_of,
+    "export_incident_files": incident_export.export_incident_files,
     "link_corridors": network.link_corridors,
     "maintenance_flag_model": network.maintenance_flag_model,
     "parse_incident_csv": incident_files.parse_incident_csv,

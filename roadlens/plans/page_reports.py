@@ -233,10 +233,12 @@ def speed_limit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def object_placements(objects: DataFrame) -> DataFrame:
     """Usable placements of parsed objects on road links, with the flattened columns of their object.
 
-    Adds ``startposisjon``, ``sluttposisjon`` and ``placements`` (elements in the object's
-    own list); ``veglenkesekvensid`` is that of the placement.
+    Adds the road number ``vegnummer``, ``startposisjon``, ``sluttposisjon`` and
+    ``placements`` (elements in the object's own list); ``veglenkesekvensid`` is that of
+    the placement.
     """
-    flat = objects.select(*P.flat_columns(F.col("obj")), F.size("obj.lokasjon.stedfestinger").alias("placements"),
+    road = first_element(F.col("obj.lokasjon.vegsystemreferanser"))["vegsystem"]
+    flat = objects.select(*P.flat_columns(F.col("obj")), parse_whole_number(road["nummer"], "int").alias("vegnummer"), F.size("obj.lokasjon.stedfestinger").alias("placements"),
                           F.explode("obj.lokasjon.stedfestinger").alias("p"))
     placed = flat.withColumns({LINK: parse_whole_number(F.col("p.veglenkesekvensid"), "bigint"),
                                "startposisjon": parse_double(F.col("p.startposisjon")),
@@ -244,17 +246,23 @@ def object_placements(objects: DataFrame) -> DataFrame:
     return placed.dropna(subset=["nvdb_id", LINK, "startposisjon", "sluttposisjon"])
 
 
-def covered_incidents(placements: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Each incident with every placement on its link that covers its position, busy links salted over several tasks."""
+def covering_placements(placements: DataFrame, events: DataFrame) -> DataFrame:
+    """Each row of ``events`` with every placement on its link that covers its position, busy links salted over several tasks.
+
+    ``events`` has a link and a ``relativ_posisjon``, neither of them NULL.
+    """
     def covers(objects: DataFrame, events: DataFrame):
         return (objects["startposisjon"] <= events["relativ_posisjon"]) & (events["relativ_posisjon"] <= objects["sluttposisjon"])
 
-    events = (incidents.select("id", "year", LINK, "relativ_posisjon")
-              .where(F.col(LINK).isNotNull() & F.col("relativ_posisjon").isNotNull()))
     joined = salted_link_join(placements, events, hot_links(events), events.sparkSession.sparkContext.defaultParallelism, condition=covers)
     return joined.drop(placements[LINK])
 
 
+def covered_incidents(placements: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Each incident with every placement on its link that covers its position."""
+    return covering_placements(placements, incidents.select("id", "year", LINK, "relativ_posisjon").dropna(subset=[LINK, "relativ_posisjon"]))
+
+
 def positional_link_join(spark: SparkSession, tables_dir: str, run_id: int = 1) -> DataFrame:
     """Incidents matched to the object placements on their link whose span covers their position.
 

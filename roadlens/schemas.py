@@ -63,7 +63,7 @@ ROAD_OBJECT_DDL = (
     "egenskaper: array<struct<navn: string, verdi: string>>, "
     "geometri: struct<wkt: string>, "
     "lokasjon: struct<fylker: array<string>, kommuner: array<string>, "
-    "vegsystemreferanser: array<struct<vegsystem: struct<vegkategori: string>>>, "
+    "vegsystemreferanser: array<struct<vegsystem: struct<vegkategori: string, nummer: string>>>, "
     f"stedfestinger: array<{PLACEMENT_DDL}>>>"
 )
 # A landed page with its objects kept as JSON text, one string per element.
