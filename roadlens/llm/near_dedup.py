@@ -48,7 +48,7 @@ def shingle_sets(texts: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
     words has none.
     """
     factors = [np.uint64(pow(0xD6E8FEB86659FD93, k + 1, 1 << 64)) for k in range(words)]
-    for _, _, data, offsets in text_slices(texts):
+    for _, _, data, offsets in text_slices(texts, 1 << 19):
         hashes, firsts = word_hashes(data, offsets)
         n = max(0, len(hashes) - words + 1)
         runs = np.zeros(n, np.uint64)
@@ -108,6 +108,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Re
             close = (shared >= depth) & (tree[here] == tree[here - step])
             a, b = ids[here[close]], ids[here[close] - step]
             yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(shared[close].astype(np.int64))], names=["a", "b", "shared"])
+    release_memory()
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -183,8 +184,13 @@ def _search_runs(members: DataFrame, texts: DataFrame, percent: int) -> DataFram
     dealt = (members.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("doc_id", "run"), "parts"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("parts = 1 or own <> other")
              .select("run", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "doc_id", "component"))
-    return (dealt.join(texts, "doc_id").groupBy("run", "one", "two")
-            .applyInArrow(lambda tile: _tile_links(tile, percent), "src long, dst long"))
+
+    def search(tile: pa.Table) -> pa.Table:
+        found = _tile_links(tile, percent)
+        release_memory()
+        return found
+
+    return dealt.join(texts, "doc_id").groupBy("run", "one", "two").applyInArrow(search, "src long, dst long")
 
 
 def _join_groups(labels: DataFrame | None, nodes: DataFrame, found: DataFrame) -> DataFrame:
