@@ -1,5 +1,6 @@
 import math
 import os
+import time
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -32,6 +33,15 @@ def test_linestring_length(spark):
     assert got == [11.0, 1.0, None, None, None, None, None]
 
 
+def test_long_lines_take_time_in_proportion(spark):
+    # A line made up for the test, with 20,000 pieces of length 5.
+    line = "LINESTRING (" + ", ".join(f"{3 * k} {4 * k}" for k in range(20_001)) + ")"
+    frame = spark.createDataFrame([(line,)], "w string")
+    begun = time.monotonic()
+    assert frame.select(linestring_length(F.col("w"))).first()[0] == 100_000.0
+    assert time.monotonic() - begun < 60
+
+
 def test_incident_density(spark, sf_mid):
     rows = pq.read_table(os.path.join(sf_mid, "speed_limit_snapshot.parquet")).to_pylist()
     distinct = {tuple(r.values()) for r in rows}
