@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 from roadlens.operators.components import connected_components
 from roadlens.session import materialize, read_table
 
-#: Vectors in a tile, axes added at a time, and vectors from which the axes are taken.
+#: Vectors in a tile of a small table, axes added at a time, and vectors from which the axes are taken.
 TILE_ROWS, AXES, AXIS_ROWS = 4096, 16, 4096
+#: Tiles of a small table, and bytes in a tile of a large one. Fewer, larger tiles mean fewer copies of each vector.
+SMALL_TILES, TILE_BYTES = 12, 1 << 24
+#: Products held at a time, and numbers in the vectors of the pairs looked at together.
+PRODUCTS, PAIR_NUMBERS = 1 << 20, 1 << 22
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -68,17 +72,21 @@ def close_pairs(one: np.ndarray, other: np.ndarray, axes: np.ndarray, threshold:
     """Places of the unit vectors of two tiles whose cosine reaches the threshold, some rows at a time."""
     turned, others = one @ axes, other @ axes
     rest = lambda vectors, k: np.sqrt((vectors[:, k:] ** 2).sum(axis=1))
-    for first in range(0, len(one), 256):
-        strip = turned[first:first + 256]
-        sums = strip[:, :AXES] @ others[:, :AXES].T
-        a, b = np.nonzero(sums + np.outer(rest(strip, AXES), rest(others, AXES)) >= threshold - 1e-9)
-        sums = sums[a, b]
-        for k in range(AXES, axes.shape[1], AXES):
-            sums = sums + np.einsum("ij,ij->i", strip[a, k:k + AXES], others[b, k:k + AXES])
-            near = sums + rest(strip, k + AXES)[a] * rest(others, k + AXES)[b] >= threshold - 1e-9
-            a, b, sums = a[near], b[near], sums[near]
-        near = np.einsum("ij,ij->i", one[first + a], other[b]) >= threshold
-        yield first + a[near], b[near]
+    others_rest, rows, pairs = rest(others, AXES), max(1, PRODUCTS // max(1, len(other))), max(1, PAIR_NUMBERS // one.shape[1])
+    for first in range(0, len(one), rows):
+        strip = turned[first:first + rows]
+        products = strip[:, :AXES] @ others[:, :AXES].T
+        close = np.nonzero(products + np.outer(rest(strip, AXES), others_rest) >= threshold - 1e-9)
+        for start in range(0, len(close[0]), pairs):
+            a, b = (ends[start:start + pairs] for ends in close)
+            sums = products[a, b]
+            for k in range(AXES, axes.shape[1], AXES):
+                sums = sums + np.einsum("ij,ij->i", strip[a, k:k + AXES], others[b, k:k + AXES])
+                near = sums + rest(strip[a], k + AXES) * rest(others[b], k + AXES) >= threshold - 1e-9
+                a, b, sums = a[near], b[near], sums[near]
+            near = np.einsum("ij,ij->i", one[first + a], other[b]) >= threshold
+            if near.any():
+                yield first + a[near], b[near]
 
 
 def group_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -96,7 +104,8 @@ def group_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec
                        .mapInArrow(_as_bytes, "vec_id long, vector binary"), "vectors")
     classes = materialize(rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("size")), "vector-classes")
     n, width = classes.agg(F.count(F.lit(1)), F.coalesce(F.max(F.length("vector")), F.lit(8)) / 8).first()
-    width, tiles, reach = int(width), max(1, -(-n // TILE_ROWS)), np.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9
+    width, reach = int(width), np.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9
+    tiles = max(1, min(SMALL_TILES, -(-n // TILE_ROWS)), -(-n * width * 8 // TILE_BYTES))
 
     # The axes only decide how soon a comparison can stop, so a sample is enough.
     sample = classes.select("vector").orderBy(F.xxhash64("vector")).limit(AXIS_ROWS).toArrow()["vector"]
@@ -112,15 +121,11 @@ def group_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec
     cuts = np.unique(placed.agg(F.percentile_approx("first", [k / tiles for k in range(1, tiles)], 100 * tiles)).first()[0] or []) if tiles > 1 else np.zeros(0)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A copy of each vector for each tile that it may have links with."""
+        """The tile of each vector, and the first and last tile that it may have links with."""
         for batch in batches:
             first = batch.column(3).to_numpy()
-            own = np.searchsorted(cuts, first, "right")
-            low, high = np.searchsorted(cuts, first - reach, "right"), np.searchsorted(cuts, first + reach, "right")
-            copies = np.repeat(np.arange(len(first)), high - low + 1)
-            tile = np.concatenate([np.arange(a, b + 1) for a, b in zip(low, high, strict=True)])
-            yield pa.record_batch([pa.array(np.minimum(own[copies], tile)), pa.array(np.maximum(own[copies], tile)), pa.array(own[copies]),
-                                   *[column.take(pa.array(copies)) for column in batch.columns[:3]]], names=["low", "high", "tile", "vector", "node", "size"])
+            places = [pa.array(np.searchsorted(cuts, at, "right")) for at in (first, first - reach, first + reach)]
+            yield pa.record_batch([*places, *batch.columns[:3]], names=["tile", "from", "to", "vector", "node", "size"])
 
     def compare(group: pa.Table) -> pa.Table:
         nodes, sizes, tile = (group[name].to_numpy() for name in ("node", "size", "tile"))
@@ -134,15 +139,20 @@ def group_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec
             if same:
                 a, b = a[a < b], b[a < b]
             counts += np.bincount(a, sizes[b], len(nodes)).astype(np.int64) + np.bincount(b, sizes[a], len(nodes)).astype(np.int64)
-            group_of = _stars(a, b, len(nodes))
-            linked = np.flatnonzero(group_of != np.arange(len(nodes)))
-            links.append(np.array([linked, group_of[linked]]))
+            links.append(np.array([a, b]))
+            if sum(part.shape[1] for part in links) > PRODUCTS:
+                group_of = _stars(*np.concatenate(links, axis=1), len(nodes))
+                linked = np.flatnonzero(group_of != np.arange(len(nodes)))
+                links = [np.array([linked, group_of[linked]])]
         group_of = _stars(*np.concatenate(links, axis=1), len(nodes))
         found = np.flatnonzero(counts)
         return pa.table({"src": nodes[found], "dst": nodes[group_of[found]], "n": counts[found]})
 
-    links = materialize(placed.mapInArrow(send, "low long, high long, tile long, vector binary, node long, size long")
-                        .groupBy("low", "high").applyInArrow(compare, "src long, dst long, n long"), "vector-links")
+    # Spark makes the copies for the tiles one by one; a batch with all of them would grow with the table.
+    sent = (placed.mapInArrow(send, "tile long, from long, to long, vector binary, node long, size long")
+            .withColumn("other", F.explode(F.sequence("from", "to")))
+            .select(F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "vector", "node", "size"))
+    links = materialize(sent.groupBy("low", "high").applyInArrow(compare, "src long, dst long, n long"), "vector-links")
     counts = links.groupBy(F.col("src").alias("node")).agg(F.sum("n").alias("n"))
     labels = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
     groups = materialize(classes.join(counts, "node", "left").join(labels, "node", "left")

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -94,3 +95,15 @@ def test_vector_groups_equal_those_of_all_pairs(spark):
     assert {k: row.component_id for k, row in found.items()} == smallest_reachable(vectors, links)
     assert {k: row.n_links for k, row in found.items()} == {k: sum(k in link for link in links) for k in vectors}
     assert embedding_dedup.group_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_tiles_full_of_near_copies_take_little_memory():
+    rng = np.random.default_rng(6)
+    vectors = 1 + rng.normal(size=(1500, 64)) * 0.1
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    tracemalloc.start()
+    found = sum(len(a) for a, _ in embedding_dedup.close_pairs(vectors, vectors, np.eye(64), 0.9))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 1500 * 1500
+    assert peak < 250e6
