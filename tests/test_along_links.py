@@ -2,6 +2,7 @@ import datetime as dt
 import math
 import os
 import re
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -31,6 +32,15 @@ def test_black_spots_of_ties_copies_and_a_busy_link(spark):
         assert found == {1: (0.1, 0.15000000001, 3, 5), 2: (0.5, 0.5, 3, 4), 4: (1.0, 1.0, 1, 1), 5: (0.6, 0.65, 52, 1003)}
 
 
+def test_points_on_long_lines_take_time_in_proportion(spark):
+    # A line made up for the test, with 20,000 pieces of length 5.
+    line = "LINESTRING (" + ", ".join(f"{3 * k} {4 * k}" for k in range(20_001)) + ")"
+    frame = spark.createDataFrame([(line, 0.25)], "w string, share double")
+    begun = time.monotonic()
+    assert tuple(frame.select(point_along(line_segments(F.col("w")), F.col("share")).alias("p")).first()["p"]) == (15_000.0, 20_000.0)
+    assert time.monotonic() - begun < 60
+
+
 def by_hand(wkt, share):
     found = re.fullmatch(r"\s*LINESTRING\s*Z?\s*\(([^()]*)\)\s*", wkt or "")
     try:
