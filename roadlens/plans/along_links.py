@@ -39,8 +39,9 @@ def densest_stretches(incidents: DataFrame, length: float = 0.05, hot_share: flo
     content count once, however often their file was loaded; those without a link or
     with a position outside 0 to 1 are left out.
 
-    Incidents are first counted per position. A sliding sum then runs over the positions
-    of a link. Links with ``hot_share`` of the positions or more are cut into ranges that
+    Incidents are first counted per position. Running sums over the positions of a link
+    then give each stretch as the difference between its end and its start, so that a
+    crowded stretch takes no longer. Links with ``hot_share`` of the positions or more are cut into ranges that
     different tasks take; a range also gets the positions of the next one, as far as its
     last stretches can reach.
     """
@@ -55,8 +56,14 @@ def densest_stretches(incidents: DataFrame, length: float = 0.05, hot_share: flo
     own = F.when(F.col(LINK).isin(hot_links(places, hot_share)), F.floor(F.col("position") / width)).otherwise(0)
     ranges = (places.withColumn("own", own)
               .withColumn("range", F.explode(F.when(F.col("own") > 0, F.array(F.col("own"), F.col("own") - 1)).otherwise(F.array("own")))))
-    frame = f"OVER (PARTITION BY {LINK}, range ORDER BY position RANGE BETWEEN CURRENT ROW AND {reach!r}D FOLLOWING)"
-    stretches = ranges.withColumns({"incidents": F.expr(f"sum(n) {frame}"), "until": F.expr(f"max(position) {frame}")}).where("own = range")
+    up_to_here = lambda *order: Window.partitionBy(LINK, "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = ranges.withColumn("before", F.sum("n").over(up_to_here("position")) - F.col("n"))
+    # Each position comes up twice: where it lies, and where the stretch that begins there ends.
+    marks = counted.select(LINK, "range", "own", "position", "before", "n", F.explode(F.array(F.lit(False), F.lit(True))).alias("ends")).where("not ends or own = range")
+    marks = marks.withColumn("at", F.when(F.col("ends"), F.col("position") + reach).otherwise(F.col("position")))
+    here = up_to_here("at", "ends")
+    stretches = marks.withColumns({"incidents": F.sum(F.when(F.col("ends"), 0).otherwise(F.col("n"))).over(here) - F.col("before"),
+                                   "until": F.max(F.when(~F.col("ends"), F.col("position"))).over(here)}).where("ends")
     best = stretches.groupBy(LINK).agg(F.max(F.struct("incidents", -F.col("position"), "until")).alias("best"), F.sum("n").alias("link_incidents"))
     return best.select(LINK, (-F.col("best.col2")).alias("from_position"), F.col("best.until").alias("to_position"), "best.incidents", "link_incidents")
 

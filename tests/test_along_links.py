@@ -32,6 +32,14 @@ def test_black_spots_of_ties_copies_and_a_busy_link(spark):
         assert found == {1: (0.1, 0.15000000001, 3, 5), 2: (0.5, 0.5, 3, 4), 4: (1.0, 1.0, 1, 1), 5: (0.6, 0.65, 52, 1003)}
 
 
+def test_crowded_stretches_take_time_in_proportion(spark):
+    # Incidents made up for the test: 300,000 positions within one stretch.
+    incidents = spark.range(300_000).selectExpr("1L as veglenkesekvensid", "id / 1e7D as relativ_posisjon", "'a' as vegvedlikehold", "0.5D as rand_float", "2024 as year")
+    begun = time.monotonic()
+    assert tuple(A.densest_stretches(incidents, 0.05, 2.0).first()) == (1, 0.0, 0.0299999, 300_000, 300_000)
+    assert time.monotonic() - begun < 60
+
+
 def test_points_on_long_lines_take_time_in_proportion(spark):
     # A line made up for the test, with 20,000 pieces of length 5.
     line = "LINESTRING (" + ", ".join(f"{3 * k} {4 * k}" for k in range(20_001)) + ")"
