@@ -1,10 +1,11 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Each node starts with the smallest id among itself and its neighbours. Each round, it
-takes the smallest label among itself and its neighbours, then jumps to the label that
-this label's own node had (pointer jumping), which shortens long chains quickly. The state
-is written out every round so the lineage does not grow with the number of rounds, and
-tells by itself whether anything changed. Only joins and aggregates are used.
+Each node points to the smallest id among itself and its neighbours. Following these
+pointers to their end (each pass doubles the length of the way) gathers nodes in groups
+around small ids. A group then becomes one node, and links within it fall away. This
+repeats until no link is left, with far fewer nodes each time, so that all rounds together
+take little more than the first. Nodes without links take no part. Only joins and
+aggregates are used.
 """
 
 from __future__ import annotations
@@ -14,6 +15,19 @@ from pyspark.sql import functions as F
 
 from roadlens.session import ensure_checkpoint_dir, materialize
 
+#: Links up to which Spark may send a table of nodes to every executor. Files of ids are much smaller than the tables in memory.
+SMALL = 100_000
+
+
+def _sent(table: DataFrame, small: bool) -> DataFrame:
+    return table if small else table.hint("merge")
+
+
+def _follow(ways: DataFrame, further: DataFrame, small: bool) -> DataFrame:
+    """Each node with the component that its own component has in ``further``, if any."""
+    further = _sent(further.select(F.col("node").alias("component"), F.col("component").alias("further")), small)
+    return ways.join(further, "component", "left").select("node", F.coalesce("further", "component").alias("component"), F.col("further").isNotNull().alias("moved"))
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Component label (smallest node id in the component) for every node.
@@ -22,25 +36,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``node`` and ``component``.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "components-edges")
-
-    def lower(labels: DataFrame, near: DataFrame) -> DataFrame:
-        return (labels.join(near, "node", "left").withColumn("old", F.col("component"))
-                .withColumn("component", F.least("component", F.coalesce("near", "component"))).drop("near"))
-
-    def written(labels: DataFrame) -> DataFrame:
-        return materialize(labels.select("node", "component", (F.col("component") != F.col("old")).alias("changed")), "components-labels")
-
-    labels = written(lower(nodes.select("node").distinct().withColumn("component", F.col("node")),
-                           both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("near"))))
-    for _ in range(max_rounds):
-        if labels.where("changed").isEmpty():
-            return labels.select("node", "component")
-        near = (both.join(labels.select(F.col("node").alias("dst"), "component"), "dst")
-                .groupBy(F.col("src").alias("node")).agg(F.min("component").alias("near")))
-        step = lower(labels.select("node", "component"), near)
-        # Labels that are their own component lead nowhere.
-        jumps = labels.where("node <> component").select(F.col("node").alias("component"), F.col("component").alias("further"))
-        labels = written(step.join(jumps, "component", "left").select("node", "old", F.least("component", F.coalesce("further", "component")).alias("component")))
-    raise RuntimeError("connected components did not converge")
+
+    def both_ways(links: DataFrame) -> tuple[DataFrame, int]:
+        ends = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("link")
+        links = materialize(links.where("src <> dst").select(ends).select("link.*").distinct(), "components-edges")
+        return links, links.count()
+
+    links, left = both_ways(edges.select("src", "dst"))
+    rounds = []
+    while left and len(rounds) < max_rounds:
+        small = left <= SMALL
+        ways = materialize(links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("near"))
+                           .select("node", F.least("node", "near").alias("component"), F.lit(True).alias("moved")), "components-labels")
+        while not ways.where("moved").isEmpty():
+            ways = materialize(_follow(ways, ways.where("node <> component"), small), "components-labels")  # one that is its own component leads nowhere
+        rounds.append((ways, small))
+        side = lambda end: _sent(ways.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")), small)
+        links, left = both_ways(links.where("src < dst").join(side("src"), "src").join(side("dst"), "dst")
+                                .select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst")))
+    if left:
+        raise RuntimeError("connected components did not converge")
+    nodes = nodes.select("node").distinct()
+    if not rounds:
+        return materialize(nodes.withColumn("component", F.col("node")), "components-labels")
+    labels, small = rounds.pop()
+    while rounds:
+        ways, small = rounds.pop()
+        labels = _follow(ways, labels, small)
+    labels = _sent(labels.select("node", "component"), small)
+    return materialize(nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "components-labels")

@@ -10,7 +10,7 @@ from roadlens.operators import pages as P
 from roadlens.operators.components import connected_components
 from roadlens.operators.links import link_pairs
 from roadlens.schemas import WHITE_SPACE
-from roadlens.session import read_table
+from roadlens.session import materialize, read_table
 
 LINK = "veglenkesekvensid"
 
@@ -23,16 +23,13 @@ def link_corridors(spark: SparkSession, tables_dir: str, run_id: int = 1) -> Dat
     pair of placements.
     """
     objects = P.served_objects(read_table(spark, tables_dir, "road_pages"), run_id)
-    placed = objects.select(
-        "fetch_id", "position",
-        F.explode(F.col("obj.lokasjon.stedfestinger")).alias("p"),
-    ).select("fetch_id", "position", parse_whole_number(F.col("p.veglenkesekvensid"), "bigint").alias("node")) \
-        .where(F.col("node").isNotNull())
-    hub = placed.groupBy("fetch_id", "position").agg(F.min("node").alias("hub"))
-    edges = placed.join(hub, ["fetch_id", "position"]).select(F.col("node").alias("src"), F.col("hub").alias("dst"))
-    labels = connected_components(placed.select("node"), edges)
+    links = F.transform("obj.lokasjon.stedfestinger", lambda p: parse_whole_number(p["veglenkesekvensid"], "bigint"))
+    placed = objects.select(F.filter(links, lambda link: link.isNotNull()).alias("links"))
+    edges = materialize(placed.select(F.explode("links").alias("src"), F.array_min("links").alias("dst")).distinct(), "link-placements")
+    labels = connected_components(edges.select(F.col("src").alias("node")), edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("links"))
-    return labels.join(sizes, "component").select(
+    # Sizes grow with the road network, so they are not sent to every executor.
+    return labels.join(sizes.hint("merge"), "component").select(
         F.col("node").alias(LINK), F.col("component").alias("corridor"), F.col("links").cast("bigint").alias("links"))
 
 

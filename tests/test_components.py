@@ -1,3 +1,6 @@
+import random
+
+from roadlens.operators import components
 from roadlens.operators.components import connected_components
 
 
@@ -12,3 +15,24 @@ def test_long_path_and_star(spark):
     assert all(got[i] == 1 for i in range(1, 2001))
     assert all(got[10_000 + k] == 10_000 for k in range(51))
     assert got[7_001] == 7_001 and len(got) == 2000 + 51 + 3
+
+
+def test_large_graphs_are_not_sent_to_executors(spark, monkeypatch):
+    rng = random.Random(2)
+    links = [(rng.randrange(400), rng.randrange(400)) for _ in range(250)]
+    group = list(range(400))
+    for _ in group:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    joins = []
+    written = components.materialize
+
+    def noted(frame, label):
+        joins.append(frame._jdf.queryExecution().executedPlan().toString())
+        return written(frame, label)
+
+    monkeypatch.setattr(components, "materialize", noted)
+    monkeypatch.setattr(components, "SMALL", 0, raising=False)
+    found = connected_components(spark.range(400).toDF("node"), spark.createDataFrame(links, "src long, dst long"))
+    assert {row.node: row.component for row in found.collect()} == dict(enumerate(group))
+    assert any("SortMergeJoin" in plan for plan in joins) and not any("Broadcast" in plan for plan in joins)
