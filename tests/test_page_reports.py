@@ -211,3 +211,13 @@ def test_distinct_responses_with_and_without_copies(spark):
     assert sorted(map(tuple, distinct_responses(clean).collect())) == [(1, 1, "a"), (2, 1, "b")]
     copied = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (2, 1, "b"), (3, 1, "c"), (3, 1, "c"), (3, 1, "c")], schema)
     assert sorted(map(tuple, distinct_responses(copied).collect())) == [(1, 1, "a"), (2, 1, "b"), (3, 1, "c")]
+
+
+def test_bodies_are_parsed_after_they_are_dealt_out(spark, sf_mid):
+    from roadlens.operators import pages as P
+    from roadlens.session import read_table
+    pages = read_table(spark, sf_mid, "road_pages")
+    for parsed in (P.parsed_objects(pages), P.object_texts(pages), P.response_index(pages)):
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+        before, dealt, after = plan.partition("RepartitionByExpression")
+        assert dealt and "from_json" in before and "from_json" not in after
