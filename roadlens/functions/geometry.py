@@ -41,8 +41,8 @@ def linestring_length(wkt: Column) -> Column:
 def line_segments(wkt: Column) -> Column:
     """The straight pieces of a WKT LINESTRING, with or without Z, for ``point_along``.
 
-    An array of structs with a piece's first point (``x``, ``y``) and the way to the next
-    one (``dx``, ``dy``). Anything else than a LINESTRING of two or more points with two
+    An array of structs with a piece's first point (``x``, ``y``), the way to the next one
+    (``dx``, ``dy``) and its ``length``. Anything else than a LINESTRING of two or more points with two
     or three numbers each gives NULL.
     """
     body = F.regexp_extract(wkt, r"^\s*LINESTRING\s*Z?\s*\(([^()]*)\)\s*$", 1)
@@ -55,22 +55,20 @@ def line_segments(wkt: Column) -> Column:
             F.get(F.get(points, k), 0).alias("x"), F.get(F.get(points, k), 1).alias("y"),
             (F.get(F.get(points, k + 1), 0) - F.get(F.get(points, k), 0)).alias("dx"),
             (F.get(F.get(points, k + 1), 1) - F.get(F.get(points, k), 1)).alias("dy")))
-        return F.when(valid & (F.size(points) >= 2), pieces)
+        measured = F.transform(pieces, lambda piece: F.struct(piece["x"].alias("x"), piece["y"].alias("y"), piece["dx"].alias("dx"), piece["dy"].alias("dy"),
+                                                              F.sqrt(piece["dx"] * piece["dx"] + piece["dy"] * piece["dy"]).alias("length")))
+        return F.when(valid & (F.size(points) >= 2), measured)
 
     return _once(points, cut)
 
 
-def _length(piece: Column) -> Column:
-    return F.sqrt(piece["dx"] * piece["dx"] + piece["dy"] * piece["dy"])
-
-
 def point_along(pieces: Column, share: Column) -> Column:
     """Point (struct of ``x`` and ``y``) at a share, from 0 to 1, of the length of a line given by ``line_segments``."""
-    whole = F.aggregate(pieces, F.lit(0.0), lambda done, piece: done + _length(piece))
+    whole = F.aggregate(pieces, F.lit(0.0), lambda done, piece: done + piece["length"])
     start = F.struct(F.lit(0.0).alias("done"), (share * whole).alias("way"), F.lit(None).cast("struct<x:double,y:double>").alias("point"))
 
     def walk(state: Column, piece: Column) -> Column:
-        length, rest = _length(piece), state["way"] - state["done"]
+        length, rest = piece["length"], state["way"] - state["done"]
         # Rounding may leave a remainder at the end of the line, so each piece is clipped to its end and later ones replace it.
         part = F.when(length > 0, F.least(rest / length, F.lit(1.0))).otherwise(0.0)
         here = F.struct((piece["x"] + part * piece["dx"]).alias("x"), (piece["y"] + part * piece["dy"]).alias("y"))

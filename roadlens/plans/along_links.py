@@ -89,7 +89,9 @@ def locate_incidents(objects: DataFrame, incidents: DataFrame) -> DataFrame:
                                      F.when(F.col("placements") == 1, line_segments(F.col("geometri_wkt"))).alias("pieces")), "placed-lines")
     extent = F.col("sluttposisjon") - F.col("startposisjon")
     share = F.when(extent > 0, (F.col("relativ_posisjon") - F.col("startposisjon")) / extent).otherwise(0.0)
-    return (covered_incidents(lines, incidents).withColumn("point", point_along(F.col("pieces"), share))
+    # Exploding the point keeps Spark from working it out again for every later use of x and y, in filters too.
+    return (covered_incidents(lines, incidents)
+            .select("id", "year", LINK, "nvdb_id", F.explode(F.array(point_along(F.col("pieces"), share))).alias("point"))
             .select("id", "year", LINK, "nvdb_id", "point.x", "point.y"))
 
 

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlens.functions.geometry import line_segments, point_along
+from roadlens.operators import pages as P
 from roadlens.plans import along_links as A
+from roadlens.session import read_table
 from tests import brute_pages as B
 from tests.compare import assert_same
 
@@ -80,6 +82,13 @@ def test_points_along_lines(spark):
         assert near((row.p.x, row.p.y) if row.p else (None, None), by_hand(row.line, row.share)), row
 
 
+def test_a_point_is_worked_out_once_for_all_uses(spark, sf_mid):
+    objects = P.served_objects(read_table(spark, sf_mid, "road_pages"), 1)
+    points = A.locate_incidents(objects, read_table(spark, sf_mid, "incident_store")).dropna(subset=["x", "y"]).withColumn("sum", F.col("x") + F.col("y"))
+    plan = points._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == 2  # the length of the line, and the walk along it
+
+
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
 def test_incident_points(spark, request, which):
     d = request.getfixturevalue(which)
